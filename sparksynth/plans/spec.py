@@ -130,6 +130,9 @@ def parse_params(text: str | None) -> dict:
     call = tree.body
     if not isinstance(call, ast.Call) or call.args or any(k.arg is None for k in call.keywords):
         raise SpecError(R_PARAM)
+    names = [k.arg for k in call.keywords]
+    if len(set(names)) != len(names):
+        raise SpecError(R_PARAM)
     out = {}
     for kw in call.keywords:
         try:
@@ -239,7 +242,9 @@ def parse_spec(spec, seed: int | None = None) -> Spec:
         if not isinstance(method, str) or method not in METHODS:
             raise SpecError(R_METHOD)
         np_ = parse_null_percent(c["null_percent"]) if "null_percent" in c else 0.0
-        text = c["faker_method_param"] if "faker_method_param" in c else None
+        text = c["faker_method_param"] if "faker_method_param" in c else ""
+        if text is None:
+            raise SpecError(R_PARAM)
         params = parse_params(text)
         out.append(ColumnSpec(name, method, np_, params, text if text else None))
     lowered = [c.name.lower() for c in out]
