@@ -43,7 +43,6 @@ def work_dir(spark: SparkSession) -> str:
         sc.setCheckpointDir(conf_dir)
         return conf_dir
     local = tempfile.mkdtemp(prefix="sparksynth-")
-    spark.conf.set("spark.checkpoint.dir", local)
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
 
