@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sparksynth.functions.draw import NULL_TAG, KeySource, LiteralKeys, draw_expr
+from sparksynth.functions.draw import NULL_TAG, KeySource, draw_expr
 
-NULL_RESOLUTION = 10000
+NULL_RESOLUTION = 10**9
 
 
 def flatten_newlines(c: Column) -> Column:
@@ -16,13 +16,13 @@ def flatten_newlines(c: Column) -> Column:
 
 
 def null_threshold(percent: float | None) -> int:
-    """Draw threshold of a null percentage, rounded half to even like the spec rule."""
+    """Draws below this number null a cell."""
     if percent is None:
         return 0
     p = float(percent)
     if not 0.0 <= p <= 100.0:
         raise ValueError(f"null percentage {percent!r} is outside [0, 100]")
-    return int(round(p * 100))
+    return round(p * NULL_RESOLUTION / 100)
 
 
 def inject_nulls(c: Column, key: Column, keys: KeySource, percent: float | Column | None) -> Column:
@@ -35,15 +35,10 @@ def inject_nulls(c: Column, key: Column, keys: KeySource, percent: float | Colum
     k1, k2 = keys.words(NULL_TAG)
     d = draw_expr(key, k1, k2, NULL_RESOLUTION)
     if isinstance(percent, Column):
-        threshold = F.coalesce(F.bround(percent.cast("double") * 100, 0), F.lit(0.0))
+        threshold = F.coalesce(F.bround(percent.cast("double") * (NULL_RESOLUTION // 100), 0), F.lit(0.0))
         return F.when(d >= threshold, c)
     t = null_threshold(percent)
     if t == 0:
         return c
     return F.when(d >= F.lit(t), c)
 
-
-def null_mask(key: Column, seed: int, column: str, percent: float) -> Column:
-    """True where :func:`inject_nulls` would null the cell."""
-    k1, k2 = LiteralKeys(seed, column).words(NULL_TAG)
-    return draw_expr(key, k1, k2, NULL_RESOLUTION) < F.lit(null_threshold(percent))

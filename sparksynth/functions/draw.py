@@ -87,35 +87,6 @@ class LiteralKeys(KeySource):
         return F.lit(k1).cast("long"), F.lit(k2).cast("long")
 
 
-class ArrayKeys(KeySource):
-    """Key words held in two array columns, one entry per tag of a method.
-
-    Used when a whole catalog of specs is generated in one job: each spec column
-    carries its own key words, computed once on the small column table.
-    """
-
-    def __init__(self, k1s: Column, k2s: Column, tags: Sequence[str]):
-        self.k1s = k1s
-        self.k2s = k2s
-        self.index = {t: i for i, t in enumerate(tags)}
-
-    def words(self, tag: str) -> tuple[Column, Column]:
-        i = self.index[tag]
-        return F.get(self.k1s, i), F.get(self.k2s, i)
-
-
-class TracingKeys(KeySource):
-    """Records which tags a generator uses, without building real keys."""
-
-    def __init__(self):
-        self.tags: list[str] = []
-
-    def words(self, tag: str) -> tuple[Column, Column]:
-        if tag not in self.tags:
-            self.tags.append(tag)
-        return F.lit(0).cast("long"), F.lit(0).cast("long")
-
-
 def subkey(key: Column, i: Column | int, bits: int = 10) -> Column:
     """Key of the ``i``-th item inside one cell (for variable-length text).
 

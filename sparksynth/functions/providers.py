@@ -265,8 +265,7 @@ def company_suffix(g: Gen) -> Column:
 
 
 def catch_phrase(g: Gen) -> Column:
-    return F.concat_ws(" ", g.pick("adj", V.CATCH_ADJECTIVES), g.pick("desc", V.CATCH_DESCRIPTORS),
-                       g.pick("noun", V.CATCH_NOUNS))
+    return F.concat_ws(" ", g.pick("promise", V.PROMISES), g.pick("of", V.PROMISED), g.pick("to", V.PROMISED_TO))
 
 
 def job(g: Gen) -> Column:
@@ -309,8 +308,9 @@ def url(g: Gen, tag: str = "url") -> Column:
 
 
 def uri(g: Gen) -> Column:
-    return F.concat(url(g), g.pick("path", V.URL_PATHS), F.lit("/"), g.pick("page", V.URL_PAGES),
-                    g.pick("ext", V.URL_PAGE_EXTENSIONS))
+    """A page of one section and one title, both words of the locale."""
+    section, title = (ascii_fold(_word(g, subkey(g.key, i, 5))) for i in (0, 1))
+    return F.concat(url(g), section, F.lit("/"), title, F.lit(".html"))
 
 
 def ipv4(g: Gen) -> Column:

@@ -95,8 +95,8 @@ EN_US = LocalePack(
                  "September", "October", "November", "December"),
     day_names=("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"),
     # Phone layouts: '#' is a digit.
-    phone_formats=("###-###-####", "(###)###-####", "###.###.####", "+1-###-###-####",
-                   "001-###-###-####x###", "###-###-####x####", "(###)###-####x###"),
+    # International and national notation of ITU-T E.123, and a number with an extension.
+    phone_formats=("+1 ### ### ####", "(###) ### ####", "(###) ### #### x###"),
     iban_country="GB",
     plate_formats=("### ???", "???-####", "#??-###", "??# ###"),
     address_style="us",
@@ -140,7 +140,7 @@ DE_DE = LocalePack(
     month_names=("Januar", "Februar", "März", "April", "Mai", "Juni", "Juli", "August",
                  "September", "Oktober", "November", "Dezember"),
     day_names=("Montag", "Dienstag", "Mittwoch", "Donnerstag", "Freitag", "Samstag", "Sonntag"),
-    phone_formats=("+49(0)#### ######", "0#### ######", "+49 #### #######", "0### #######"),
+    phone_formats=("+49 ### #######", "0## #######"),
     iban_country="DE",
     plate_formats=("??-?? ####", "?-?? ###", "??? ?? ##"),
     address_style="de",
@@ -186,7 +186,7 @@ FR_FR = LocalePack(
     month_names=("janvier", "février", "mars", "avril", "mai", "juin", "juillet", "août",
                  "septembre", "octobre", "novembre", "décembre"),
     day_names=("lundi", "mardi", "mercredi", "jeudi", "vendredi", "samedi", "dimanche"),
-    phone_formats=("+33 (0)# ## ## ## ##", "0# ## ## ## ##", "+33 # ## ## ## ##", "0#########"),
+    phone_formats=("+33 # ## ## ## ##", "0# ## ## ## ##"),
     iban_country="FR",
     plate_formats=("??-###-??", "### ?? ##"),
     address_style="fr",
@@ -230,7 +230,7 @@ ES_ES = LocalePack(
     month_names=("enero", "febrero", "marzo", "abril", "mayo", "junio", "julio", "agosto",
                  "septiembre", "octubre", "noviembre", "diciembre"),
     day_names=("lunes", "martes", "miércoles", "jueves", "viernes", "sábado", "domingo"),
-    phone_formats=("+34 ### ### ###", "9## ### ###", "+34 9## ## ## ##", "9########"),
+    phone_formats=("+34 9## ### ###", "9## ### ###"),
     iban_country="ES",
     plate_formats=("#### ???", "####-???"),
     address_style="es",
@@ -277,26 +277,15 @@ FILE_TYPES = (("csv", "text/csv"), ("doc", "application/msword"), ("gif", "image
               ("wav", "audio/x-wav"), ("webm", "video/webm"), ("xls", "application/vnd.ms-excel"),
               ("xml", "application/xml"), ("zip", "application/zip"))
 
-# Words for catch phrases: adjective, descriptor, noun.
-CATCH_ADJECTIVES = ("Adaptive", "Balanced", "Centralized", "Configurable", "Customizable",
-                    "Distributed", "Enhanced", "Ergonomic", "Focused", "Integrated", "Managed",
-                    "Networked", "Optimized", "Persistent", "Proactive", "Reactive", "Robust",
-                    "Secured", "Streamlined", "Versatile")
-CATCH_DESCRIPTORS = ("24/7", "asymmetric", "bifurcated", "context-sensitive", "dynamic",
-                     "fault-tolerant", "global", "heuristic", "interactive", "modular", "real-time",
-                     "scalable", "static", "tangible", "transitional", "uniform", "value-added",
-                     "zero-defect")
-CATCH_NOUNS = ("algorithm", "application", "architecture", "capacity", "challenge", "database",
-               "encoding", "firmware", "framework", "hierarchy", "infrastructure", "interface",
-               "matrix", "methodology", "middleware", "model", "paradigm", "portal")
+# Parts of catch phrases: what is promised, what for, and what it does for whom.
+PROMISES = ("Cleaner", "Friendlier", "Honest", "Lighter", "Quicker", "Quieter", "Simpler", "Sturdier", "Warmer", "Wiser")
+PROMISED = ("bicycles", "bread", "deliveries", "gardens", "invoices", "kitchens", "letters", "repairs", "roofs", "tickets")
+PROMISED_TO = ("for every street", "for small towns", "from the first day", "made nearby", "without the wait")
 
 # Browser and platform parts of user agents.
 UA_PLATFORMS = ("Windows NT 10.0; Win64; x64", "Macintosh; Intel Mac OS X 10_15_7", "X11; Linux x86_64",
                 "iPhone; CPU iPhone OS 17_0 like Mac OS X", "Linux; Android 14")
 URL_SCHEMES = ("http", "https")
-URL_PATHS = ("app", "blog", "category", "explore", "list", "main", "posts", "search", "tag", "wp-content")
-URL_PAGES = ("about", "home", "index", "login", "post", "privacy", "register", "terms")
-URL_PAGE_EXTENSIONS = (".html", ".htm", ".php", ".jsp", ".asp", "")
 HOST_ZONES = ("example", "example.com", "example.net", "example.org", "test")
 
 # Card layouts: (name, issuer prefixes, total length including the check digit).

@@ -69,7 +69,7 @@ def null_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- shapes
 
-PHONE_SHAPE = r"^[0-9 +\-.()x]*$"
+PHONE_SHAPE = r"^[0-9 +\-.()x]*\z"
 EMAIL_SHAPE = r"^[a-z0-9._]+@[a-z0-9.-]+$"
 URL_SHAPE = r"^https?://[^/ ]+/[^ ]*$"
 
@@ -233,10 +233,10 @@ def contact_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.sum(length * F.col("n")) / F.sum("n")).alias("avg_len"))
 
 
-def approx_distinct_contacts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null values per column (HyperLogLog++, about 1% error)."""
+def approx_distinct_contacts(spark: SparkSession, data_dir: str, bits: int = 14) -> DataFrame:
+    """Estimated distinct non-null values per column (HyperLogLog sketches, about 1% error)."""
     wide = contacts(spark, data_dir).agg(
-        *[F.approx_count_distinct(c, rsd).alias(c) for c in CONTACT_COLUMNS])
+        *[F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, bits)), F.lit(0)).alias(c) for c in CONTACT_COLUMNS])
     per = {c: [F.col(c)] for c in CONTACT_COLUMNS}
     return _stack(wide, [], per, ["approx_distinct"])
 

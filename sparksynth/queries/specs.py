@@ -51,7 +51,7 @@ def cell_budget(spark: SparkSession, data_dir: str, budget: int = LEGACY_CELL_BU
     valid = parsed_specs(spark, data_dir).filter("valid")
     c = F.col("n_columns").cast("long")
     r = F.col("num_rows")
-    fired = c * r > budget
+    fired = r > F.floor(F.lit(budget) / c)  # without the product, which can overflow
     capped = F.bround(F.lit(float(budget)) / (c + 1), 0).cast("long")
     return valid.select("spec_id", F.col("n_columns").cast("int").alias("n_columns"),
                         r.alias("requested_rows"), F.when(fired, capped).otherwise(r).alias("capped_rows"),
@@ -79,4 +79,4 @@ def method_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = current.select("spec_id", "num_rows", F.explode("columns").alias("c"))
     return (cols.groupBy(F.col("c.faker_method").alias("faker_method"))
             .agg(F.countDistinct("spec_id").alias("n_specs"), F.count(F.lit(1)).alias("n_columns"),
-                 F.sum("num_rows").alias("rows_requested")))
+                 F.try_sum("num_rows").alias("rows_requested")))

@@ -12,11 +12,9 @@ from sparksynth.functions.draw import LiteralKeys, draw_expr, tag_words_expr
 from sparksynth.functions.providers import Gen, build
 from sparksynth.plans.generate import with_generated
 from sparksynth.queries.contacts import KEY_MASK
-from sparksynth.session import table
+from sparksynth.session import kept, table
 
 KEY = "c_custkey"
-# Candidate rows below which the candidates of a redraw round are broadcast.
-BROADCAST_ROWS = 1_000_000
 
 
 def round_key(key, r: int):
@@ -28,36 +26,28 @@ def email_draw(key, r: int, seed: int, locale: str | None):
     return build("email", Gen(round_key(key, r), LiteralKeys(seed, "email"), vocab.pack(locale)))
 
 
-def unique_emails(keys: DataFrame, key: str = KEY, seed: int = 42, locale: str | None = None,
-                  max_rounds: int = 64) -> DataFrame:
+def unique_emails(keys: DataFrame, key: str = KEY, seed: int = 42, locale: str | None = None) -> DataFrame:
     """``(key, email)`` with all emails distinct ignoring case.
 
-    Round 0 draws every key's usual email. In each round, a drawn address that no
-    accepted key holds goes to the smallest key that drew it; every other key
-    draws again with the next round's key. Accepted and pending rows are
-    checkpointed each round, so lineage stays short however many rounds run.
-    Raises if keys remain after ``max_rounds`` rather than returning fewer rows.
+    Round 0 draws every key's usual email. In each round a drawn address goes to the smallest
+    key that drew it, and every other key draws again in the next round. Round r adds an
+    underscore and r digits to the user part, so addresses of different rounds never meet and
+    each round has ten times the room of the one before: the loop ends for any number of keys.
     """
     k = F.col(key).cast("long")
-    pending = keys.select(k.alias(key)).checkpoint()
-    accepted = None
-    for r in range(max_rounds):
-        n = pending.count()
-        if n == 0:
-            return accepted
-        drawn = pending.select(key, email_draw(F.col(key), r, seed, locale).alias("email")).withColumn(
-            "le", F.lower("email"))
-        if accepted is not None:
-            small = F.broadcast(drawn.select("le")) if n <= BROADCAST_ROWS else drawn.select("le")
-            taken = accepted.select("le").join(small, "le", "left_semi")
-            drawn = drawn.join(taken, "le", "left_anti")
-        winners = (drawn.groupBy("le").agg(F.min(F.struct(key, "email")).alias("w"))
-                   .select(F.col(f"w.{key}").alias(key), "w.email", "le"))
-        accepted = (winners if accepted is None else accepted.unionByName(winners)).checkpoint()
-        pending = pending.join(winners.select(key), key, "left_anti").checkpoint()
-    if pending.count() == 0:
-        return accepted
-    raise RuntimeError(f"emails still collide after {max_rounds} rounds")
+    pending, accepted, r = kept(keys.select(k.alias(key)).distinct(), "pending"), None, 0
+    while accepted is None or not pending.isEmpty():
+        email = email_draw(F.col(key), r, seed, locale)
+        if r:
+            number = F.lpad(F.pmod(F.xxhash64(F.lit(seed), F.lit(r), key), F.lit(10 ** min(r, 18))).cast("string"), r, "0")
+            email = F.concat(F.substring_index(email, "@", 1), F.lit("_"), number, F.lit("@"), F.substring_index(email, "@", -1))
+        drawn = kept(pending.select(key, email.alias("email")), "drawn")
+        winners = drawn.groupBy(F.lower("email")).agg(F.min(F.struct(key, "email")).alias("w")).select("w.*")
+        winners = kept(winners, "winners")
+        accepted = winners if accepted is None else accepted.unionByName(winners)
+        pending = kept(pending.join(winners.select(key), key, "left_anti"), "pending")
+        r += 1
+    return accepted
 
 
 def unique_emails_iterative(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -83,7 +73,7 @@ def weighted_pick(keys: DataFrame, key: str, words: DataFrame, seed: int, tag: s
     w = Window.partitionBy("locale").orderBy("word_id")
     lw = (words.filter(F.col("weight") > 0)
           .withColumn("hi", F.sum("weight").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-          .withColumn("lo", F.col("hi") - F.col("weight")))
+          .withColumn("lo", F.lag("hi", 1, 0.0).over(w)))
     totals = lw.groupBy("locale").agg(F.max("hi").alias("total"), F.count(F.lit(1)).alias("n_words"))
     lw = lw.join(totals, "locale").withColumn("nb", F.col("n_words") * BUCKETS_PER_WORD)
     bucket = lambda x: F.least(F.floor(x / F.col("total") * F.col("nb")), F.col("nb") - 1).cast("long")
@@ -118,10 +108,12 @@ CHECK_COLUMNS = [("full_name", "name"), ("mailing_address", "address"), ("phone"
 
 
 def partition_invariance_check(spark: SparkSession, data_dir: str, seed: int = 42,
-                               partitions: tuple[int, int] = (1, 7)) -> DataFrame:
+                               partitions: tuple[int, int] | None = None) -> DataFrame:
     """Generated columns compared key by key between two layouts: different partition
     counts (keys shuffled randomly) and reversed column order. One row per column with
     the keys compared and the values that differ (null-safe); all differences should be 0."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = partitions or (cores, 3 * cores + 1)
     keys = table(spark, data_dir, "customer").select(KEY)
     a = with_generated(keys.repartition(partitions[0]), KEY, CHECK_COLUMNS, None, seed)
     b = with_generated(keys.repartition(partitions[1], F.rand(seed)), KEY, list(reversed(CHECK_COLUMNS)), None, seed)

@@ -42,6 +42,8 @@ def work_dir(spark: SparkSession) -> str:
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return conf_dir
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="sparksynth-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
@@ -56,3 +58,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one named Parquet table from a folder of tables."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+
+
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read again, so that later steps don't
+    repeat its work and a lost executor costs only its own tasks."""
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
