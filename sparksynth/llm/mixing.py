@@ -7,7 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparksynth.llm.tables import kept, running_total
+from sparksynth.llm.tables import running_total
+from sparksynth.session import kept
 
 #: Words in a block. A schedule has a slot for each block.
 BLOCK = 2048

@@ -1,12 +1,10 @@
-"""Small helpers shared by the operators: word splitting, tables kept between steps, running totals."""
+"""Small helpers shared by the operators: word splitting and running totals."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparksynth.session import new_folder
-
 #: Words are separated by the six ASCII white-space characters only.
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -16,14 +14,6 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACES), lambda w: w != "")
 
 
-def kept(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared work folder and read again, so that later steps don't repeat its work
-    and a lost executor costs only its own tasks."""
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def running_total(df: DataFrame, key: str, order: str, end: int, value: Column, n_rows: int, name: str) -> DataFrame:
     """``df`` with ``name``: the sum of ``value`` over the rows of the same ``key`` that come earlier in ``order``.
 
