@@ -61,6 +61,16 @@ def train(samples: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
         return b"".join(samples)[-size:]
 
 
+def packed(by: zstandard.ZstdCompressor, data: bytes) -> bytes:
+    """``data`` as one frame that doesn't hold the break. Where the data itself has it, a new block starts in its middle."""
+    frame = by.compress(data)
+    if BREAK not in frame:
+        return frame
+    parts, whole = data.split(BREAK), by.compressobj(size=len(data))
+    parts = [BREAK[4:] * (i > 0) + part + BREAK[:4] * (i < len(parts) - 1) for i, part in enumerate(parts)]
+    return b"".join(whole.compress(x) + whole.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for x in parts) + whole.flush()
+
+
 def with_refers_to(pages: DataFrame, html: Column, least: int = LEAST_REVISIT) -> DataFrame:
     """``page_id``, ``url``, ``payload`` and ``refers_to``: the largest page_id with an equal payload, null on that page
     itself, on smaller payloads and where no page of the group has an id."""
@@ -87,16 +97,13 @@ def write_archives(pages: DataFrame, path: str, html_col: str = "html", least_re
     frame = train([record(r.page_id, r.url, (r.html or "").encode(), None, date) for r in some])
 
     def compressed(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        by = [zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(frame)) for level in range(3, 13)] if frame else [
-            zstandard.ZstdCompressor(level) for level in range(3, 13)]
+        by = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(frame) if frame else None)
         yield pd.DataFrame({"frame": [DICTIONARY + struct.pack("<I", len(frame)) + frame]})
         for part in parts:
             out = []
             for page_id, url, payload, refers_to in part.itertuples(index=False):
                 whole = lambda x: None if pd.isna(x) else int(x)
-                data = record(whole(page_id), url, bytes(payload), whole(refers_to), date)
-                # A frame that happens to contain the break is packed another way.
-                out.append(next(f for c in by if BREAK not in (f := c.compress(data))))
+                out.append(packed(by, record(whole(page_id), url, bytes(payload), whole(refers_to), date)))
             yield pd.DataFrame({"frame": out})
 
     frames = rows.select(F.col("page_id").cast("string"), "url", "payload", F.col("refers_to").cast("string")).mapInPandas(compressed, "frame binary")
