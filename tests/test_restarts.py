@@ -45,19 +45,11 @@ def test_empty_partitions_give_whole_documents(spark):
         assert sinks.read_export(spark, path, fmt, ["x", "y"]).count() == 8
 
 
-def test_a_spec_that_cannot_be_written_fails_alone(spark, monkeypatch):
-    specs, requests = _tables(spark, [_spec(), _spec("1st", fmt="xml"), _spec("broken")])
-    write = service.write_requests
-
-    def sometimes(session, jobs, body, root):
-        if "broken" in body:
-            raise ValueError("made up for this test")
-        write(session, jobs, body, root)
-
-    monkeypatch.setattr(service, "write_requests", sometimes)
+def test_a_spec_that_cannot_be_written_fails_alone(spark):
+    specs, requests = _tables(spark, [_spec(), _spec("1st", fmt="xml"), _spec(fmt="xml")])  # no element can be named 1st
     root = new_folder(spark, "serve")
     got = {r.event_id: r.status_code for r in service.serve(spark, requests, specs, f"{root}/files", f"{root}/status").collect()}
-    assert got == {0: 200, 1: 200, 2: 500}
+    assert got == {0: 200, 1: 500, 2: 200}
 
 
 def test_unfinished_outcomes_are_served_again(spark):
