@@ -20,7 +20,7 @@ and the family name of a person), so parts of one cell are independent.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,16 +44,26 @@ def tag_words_expr(seed: Column, column: Column, tag: Column) -> tuple[Column, C
     return k1, k2
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed a single time however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _mix(x: Column) -> Column:
     return (x.bitwiseXOR(F.shiftright(x, 16)) * F.lit(MIX_MULTIPLIER)).bitwiseAND(F.lit(MASK32))
 
 
-def draw_expr(key: Column, k1: Column, k2: Column, n: int | Column) -> Column:
-    """Uniform long in ``[0, n)`` for a non-negative long ``key``; needs 1 <= n < 2^31."""
+def draw_expr(key: Column, k1: Column, k2: Column, n: int | Column, inside: bool = False) -> Column:
+    """Uniform long in ``[0, n)`` for a non-negative long ``key``; needs 1 <= n < 2^31.
+
+    ``inside`` says that the draw stands in a function over an array. Spark doesn't share repeated parts there, so each
+    step is computed once explicitly; the value is the same.
+    """
     n_col = n if isinstance(n, Column) else F.lit(int(n))
-    x = _mix(key.bitwiseAND(F.lit(MASK32)).bitwiseXOR(k1))
-    x = _mix(x.bitwiseXOR(k2).bitwiseXOR(F.shiftrightunsigned(key, 32)))
-    x = _mix(x)
+    mix = (lambda x: once(x, _mix)) if inside else _mix
+    x = mix(key.bitwiseAND(F.lit(MASK32)).bitwiseXOR(k1))
+    x = mix(x.bitwiseXOR(k2).bitwiseXOR(F.shiftrightunsigned(key, 32)))
+    x = mix(x)
     return F.shiftright(x * n_col.cast("long"), 32)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from sparksynth.functions import vocab as V
 from sparksynth.functions.checks import ean_check_digit, luhn_check_digit, mod97, letters_to_digits
-from sparksynth.functions.draw import KeySource, draw_expr, literal_array, subkey
+from sparksynth.functions.draw import KeySource, draw_expr, literal_array, once, subkey
 
 EPOCH = dt.date(1970, 1, 1)
 DEFAULT_END = dt.date(2025, 1, 1)
@@ -32,7 +32,10 @@ SECONDS_TO_DEFAULT_END = (DEFAULT_END - EPOCH).days * 86400
 
 
 class Gen:
-    """What a builder needs: the row key, its key words and the locale pack."""
+    """What a builder needs: the row key, its key words and the locale pack.
+
+    A draw with a ``key`` of its own belongs to one item of a variable-length text.
+    """
 
     def __init__(self, key: Column, keys: KeySource, pack: V.LocalePack):
         self.key = key
@@ -41,7 +44,7 @@ class Gen:
 
     def draw(self, tag: str, n: int | Column, key: Column | None = None) -> Column:
         k1, k2 = self.keys.words(tag)
-        return draw_expr(self.key if key is None else key, k1, k2, n)
+        return draw_expr(self.key if key is None else key, k1, k2, n, inside=key is not None)
 
     def pick(self, tag: str, values: Sequence[str], key: Column | None = None) -> Column:
         if len(values) == 1:
@@ -143,13 +146,10 @@ def family_name(g: Gen, tag: str = "family", key: Column | None = None) -> Colum
 
 
 def name(g: Gen) -> Column:
-    given, family = given_name(g), family_name(g)
-    prefix, suffix = g.pick("prefix", g.pack.prefixes), g.pick("suffix", g.pack.suffixes)
-    return g.choose("layout", [
-        F.concat_ws(" ", given, family),
-        F.concat_ws(" ", prefix, given, family),
-        F.concat_ws(" ", given, family, suffix),
-    ], weights=[8, 1, 1])
+    """Given and family name; one in ten has a prefix, and one in ten a suffix."""
+    layout = g.draw("layout", 10)
+    return F.concat_ws(" ", F.when(layout == 8, g.pick("prefix", g.pack.prefixes)), given_name(g), family_name(g),
+                       F.when(layout == 9, g.pick("suffix", g.pack.suffixes)))
 
 
 def first_name(g: Gen) -> Column:
@@ -253,11 +253,11 @@ def phone_number(g: Gen) -> Column:
 def company(g: Gen) -> Column:
     p = g.pack
     f1, f2, f3 = family_name(g, "c1"), family_name(g, "c2"), family_name(g, "c3")
-    return g.choose("layout", [
-        F.concat_ws(" ", f1, g.pick("sfx", p.company_suffixes)),
-        F.concat(f1, F.lit("-"), f2),
-        F.concat(f1, F.lit(", "), f2, F.lit(f" {p.and_word} "), f3),
-    ], weights=[2, 1, 1])
+    return F.concat(f1, g.choose("layout", [
+        F.concat(F.lit(" "), g.pick("sfx", p.company_suffixes)),
+        F.concat(F.lit("-"), f2),
+        F.concat(F.lit(", "), f2, F.lit(f" {p.and_word} "), f3),
+    ], weights=[2, 1, 1]))
 
 
 def company_suffix(g: Gen) -> Column:
@@ -276,24 +276,26 @@ def job(g: Gen) -> Column:
 # ---------------------------------------------------------------- internet
 
 def user_name(g: Gen, tag: str = "user") -> Column:
-    first = ascii_fold(given_name(g, f"{tag}.g"))
-    last = ascii_fold(family_name(g, f"{tag}.f"))
-    nn = g.number(f"{tag}.n", 1, 99).cast("string")
-    return g.choose(f"{tag}.layout", [
-        F.concat(first, F.lit("."), last),
-        F.concat(first, last),
-        F.concat(F.substring(first, 1, 1), last),
-        F.concat(last, nn),
-        F.concat(first, F.lit("_"), last),
-        F.concat(last, F.lit("."), first),
-    ])
+    parts = F.struct(ascii_fold(given_name(g, f"{tag}.g")).alias("first"), ascii_fold(family_name(g, f"{tag}.f")).alias("last"),
+                     g.number(f"{tag}.n", 1, 99).cast("string").alias("number"), g.draw(f"{tag}.layout", 6).alias("layout"))
+
+    def laid_out(p: Column) -> Column:
+        first, last = p["first"], p["last"]
+        return (F.when(p["layout"] == 0, F.concat(first, F.lit("."), last))
+                .when(p["layout"] == 1, F.concat(first, last))
+                .when(p["layout"] == 2, F.concat(F.substring(first, 1, 1), last))
+                .when(p["layout"] == 3, F.concat(last, p["number"]))
+                .when(p["layout"] == 4, F.concat(first, F.lit("_"), last))
+                .otherwise(F.concat(last, F.lit("."), first)))
+
+    return once(parts, laid_out)
 
 
 def domain_name(g: Gen, tag: str = "host") -> Column:
     a = ascii_fold(family_name(g, f"{tag}.a"))
     b = ascii_fold(family_name(g, f"{tag}.b"))
-    label = g.choose(f"{tag}.layout", [a, F.concat(a, F.lit("-"), b)], weights=[3, 1])
-    return F.concat(label, F.lit("."), g.pick(f"{tag}.zone", V.HOST_ZONES))
+    more = g.choose(f"{tag}.layout", [F.lit(""), F.concat(F.lit("-"), b)], weights=[3, 1])
+    return F.concat(a, more, F.lit("."), g.pick(f"{tag}.zone", V.HOST_ZONES))
 
 
 def email(g: Gen) -> Column:
@@ -433,9 +435,9 @@ def word(g: Gen) -> Column:
 
 def _sentence(g: Gen, key: Column) -> Column:
     n = g.number("s.n", 3, MAX_SENTENCE_WORDS, key)
-    words = F.transform(F.sequence(F.lit(0).cast("long"), n - 1), lambda i: _word(g, subkey(key, i, 5)))
-    s = F.array_join(words, " ")
-    return F.concat(F.upper(F.substring(s, 1, 1)), F.substring(s, 2, 1 << 20), F.lit("."))
+    keys = F.transform(F.sequence(F.lit(0).cast("long"), n - 1), lambda i: subkey(key, i, 5))
+    words = F.array_join(F.transform(keys, lambda k: _word(g, k)), " ")
+    return once(words, lambda s: F.concat(F.upper(F.substring(s, 1, 1)), F.substring(s, 2, 1 << 20), F.lit(".")))
 
 
 def sentence(g: Gen) -> Column:
@@ -444,7 +446,8 @@ def sentence(g: Gen) -> Column:
 
 def _sentences(g: Gen, key: Column, tag: str, lo: int, hi: int) -> Column:
     n = g.number(tag, lo, hi, key)
-    return F.transform(F.sequence(F.lit(0).cast("long"), n - 1), lambda j: _sentence(g, subkey(key, j, 4)))
+    keys = F.transform(F.sequence(F.lit(0).cast("long"), n - 1), lambda j: subkey(key, j, 4))
+    return F.transform(keys, lambda k: _sentence(g, k))
 
 
 def paragraph(g: Gen) -> Column:
@@ -455,28 +458,26 @@ def text(g: Gen, max_nb_chars: int | Column | None = None) -> Column:
     """Whole sentences up to ``max_nb_chars`` (200) characters."""
     limit = F.lit(200) if max_nb_chars is None else (
         max_nb_chars if isinstance(max_nb_chars, Column) else F.lit(int(max_nb_chars)))
-    parts = _sentences(g, g.key, "t.n", 1, TEXT_SENTENCES)
-    filled = F.aggregate(parts, F.lit(""), lambda acc, s: F.when(
-        (acc == "") & (F.length(s) <= limit), s).when(
-        (acc != "") & (F.length(acc) + 1 + F.length(s) <= limit), F.concat(acc, F.lit(" "), s)).otherwise(acc))
-    first = F.get(parts, 0)
-    cut = F.concat(F.rtrim(first.substr(F.lit(1), F.greatest(limit - 1, F.lit(1)))), F.lit("."))
-    return F.when(filled == "", cut).otherwise(filled)
 
+    def filled(parts: Column) -> Column:
+        whole = F.aggregate(parts, F.lit(""), lambda acc, s: F.when(
+            (acc == "") & (F.length(s) <= limit), s).when(
+            (acc != "") & (F.length(acc) + 1 + F.length(s) <= limit), F.concat(acc, F.lit(" "), s)).otherwise(acc))
+        cut = F.concat(F.rtrim(F.get(parts, 0).substr(F.lit(1), F.greatest(limit - 1, F.lit(1)))), F.lit("."))
+        return F.coalesce(F.nullif(whole, F.lit("")), cut)
 
-# ---------------------------------------------------------------- finance
+    return once(_sentences(g, g.key, "t.n", 1, TEXT_SENTENCES), filled)
 
-def _card(g: Gen, tag: str, issuer: str, length: int) -> Column:
-    body = F.concat(F.lit(issuer), g.digits(f"{tag}.d", length - len(issuer) - 1))
-    return F.concat(body, luhn_check_digit(body, length - 1))
 
+# ---------------------------------------------------------------- finance
 
 def credit_card_number(g: Gen) -> Column:
-    options = []
-    for name_, issuers, length in V.CARD_LAYOUTS:
-        for issuer in issuers:
-            options.append(_card(g, f"{name_}.{issuer}", issuer, length))
-    return g.choose("layout", options)
+    bodies = [F.concat(F.lit(issuer), g.digits(f"{name_}.{issuer}.d", length - len(issuer) - 1))
+              for name_, issuers, length in V.CARD_LAYOUTS for issuer in issuers]
+    longest = max(length for _, _, length in V.CARD_LAYOUTS) - 1
+    # Zeros in front change no check digit, so all lengths share one sum.
+    check = lambda body: once(F.lpad(body, longest, "0"), lambda b: luhn_check_digit(b, longest))
+    return once(g.choose("layout", bodies), lambda body: F.concat(body, check(body)))
 
 
 def credit_card_expire(g: Gen) -> Column:
@@ -487,10 +488,12 @@ def credit_card_expire(g: Gen) -> Column:
 
 def iban(g: Gen) -> Column:
     cc = g.pack.iban_country
-    bban = g.template("bban", V.IBAN_LAYOUTS[cc])
-    numeric = F.concat(letters_to_digits(bban), F.lit(letters_to_digits_text(cc) + "00"))
-    check = F.lpad((F.lit(98) - mod97(numeric)).cast("string"), 2, "0")
-    return F.concat(F.lit(cc), check, bban)
+
+    def checked(bban: Column) -> Column:
+        numeric = F.concat(letters_to_digits(bban), F.lit(letters_to_digits_text(cc) + "00"))
+        return F.concat(F.lit(cc), F.lpad((F.lit(98) - once(numeric, mod97)).cast("string"), 2, "0"), bban)
+
+    return once(g.template("bban", V.IBAN_LAYOUTS[cc]), checked)
 
 
 def letters_to_digits_text(s: str) -> str:
@@ -538,13 +541,12 @@ def ssn(g: Gen) -> Column:
 
 
 def ean13(g: Gen) -> Column:
-    body = g.digits("body", 12)
-    return F.concat(body, ean_check_digit(body, 12))
+    return once(g.digits("body", 12), lambda body: F.concat(body, ean_check_digit(body, 12)))
 
 
 def isbn13(g: Gen) -> Column:
     body = F.concat(g.pick("prefix", ("978", "979")), g.digits("body", 9))
-    return F.concat(body, ean_check_digit(body, 12))
+    return once(body, lambda b: F.concat(b, ean_check_digit(b, 12)))
 
 
 def license_plate(g: Gen) -> Column:

@@ -208,10 +208,10 @@ def birth_year_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CONTACT_PROFILE_SQL = """
 WITH cells AS (
-  UNPIVOT (SELECT full_name, mailing_address, phone, birth_date, email, homepage FROM contact_rows)
-  ON full_name, mailing_address, phone, birth_date, email, homepage INTO NAME column_name VALUE value
+  FROM (SELECT full_name, mailing_address, phone, birth_date, email, homepage FROM contact_rows)
+  UNPIVOT INCLUDE NULLS (value FOR column_name IN (full_name, mailing_address, phone, birth_date, email, homepage))
 )
-SELECT column_name, count(*) AS non_null, count(DISTINCT value) AS distinct_values,
+SELECT column_name, count(value) AS non_null, count(DISTINCT value) AS distinct_values,
        min(length(value))::INTEGER AS min_len, max(length(value))::INTEGER AS max_len,
        avg(length(value)) AS avg_len
 FROM cells GROUP BY column_name
@@ -222,15 +222,16 @@ def contact_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column: non-null cells, exact distinct values and length range in code points.
 
     Cells are unpivoted and grouped on (column, value) first, so the exact
-    distinct count never gathers one column's values into one task.
+    distinct count never gathers one column's values into one task. A column
+    that is null throughout has counts of 0 and no lengths.
     """
-    cells = unpivot(contacts(spark, data_dir).select(*CONTACT_COLUMNS), []).filter(F.col("value").isNotNull())
-    per_value = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    cells = unpivot(contacts(spark, data_dir).select(*CONTACT_COLUMNS), [])
+    per_value = cells.groupBy("column_name", "value").agg(F.count("value").alias("n"))
     length = F.length("value")
     return per_value.groupBy("column_name").agg(
-        F.sum("n").alias("non_null"), F.count(F.lit(1)).alias("distinct_values"),
+        F.sum("n").alias("non_null"), F.count("value").alias("distinct_values"),
         F.min(length).cast("int").alias("min_len"), F.max(length).cast("int").alias("max_len"),
-        (F.sum(length * F.col("n")) / F.sum("n")).alias("avg_len"))
+        F.try_divide(F.sum(length * F.col("n")), F.sum("n")).alias("avg_len"))
 
 
 def approx_distinct_contacts(spark: SparkSession, data_dir: str, bits: int = 14) -> DataFrame:
@@ -244,30 +245,33 @@ def approx_distinct_contacts(spark: SparkSession, data_dir: str, bits: int = 14)
 # ---------------------------------------------------------------- stand-ins
 
 KEY_MASK = (1 << 62) - 1
+#: A stand-in equals its original about once in thousands of draws, so so many in a row never do.
+MOST_REDRAWS = 20
 
 
-def value_key(v: Column, salt: int = 0) -> Column:
+def value_key(v: Column, salt: int | Column = 0) -> Column:
     """A non-negative long key derived from a value (equal values give equal keys)."""
-    return F.xxhash64(F.lit(salt), v).bitwiseAND(F.lit(KEY_MASK))
+    return F.xxhash64(salt if isinstance(salt, Column) else F.lit(salt), v).bitwiseAND(F.lit(KEY_MASK))
+
 
+def stand_in(column: str, v: Column, salt: int | Column = 0, seed: int = 42, locale: str | None = None) -> Column:
+    """A generated value of the column's kind that depends only on seed, column, ``salt`` and ``v``."""
+    g = Gen(value_key(v, salt), LiteralKeys(seed, column), vocab.pack(locale))
+    return flatten_newlines(build(CONTACT_METHODS[column], g))
 
-def stand_in(column: str, v: Column, seed: int = 42, locale: str | None = None) -> Column:
-    """A generated value of the column's kind that depends only on seed, column and ``v``.
 
-    A draw that happens to equal the original is replaced by the next of three
-    independent draws; null stays null.
+def other_than(column: str, v: Column, first: Column, seed: int = 42, locale: str | None = None) -> Column:
+    """``first``, or where it equals the original ``v`` the next stand-in that doesn't; null stays null.
+
+    Later stand-ins are computed only on rows that need them.
     """
-    pack = vocab.pack(locale)
-    method = CONTACT_METHODS[column]
-    tries = []
-    for salt in range(3):
-        g = Gen(value_key(v, salt), LiteralKeys(seed, column), pack)
-        tries.append(flatten_newlines(build(method, g)))
-    out = F.when(tries[0] != v, tries[0]).when(tries[1] != v, tries[1]).otherwise(tries[2])
-    return F.when(v.isNotNull(), out)
+    later = F.aggregate(F.array(*map(F.lit, range(1, MOST_REDRAWS + 1))), first, lambda found, salt: F.when(
+        found == v, stand_in(column, v, salt, seed, locale)).otherwise(found))
+    return F.when(v.isNull(), None).when(first != v, first).otherwise(later)
 
 
 def pseudonymize_contacts(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Personal columns replaced by consistent generated stand-ins (map-only, no shuffle)."""
-    df = contacts(spark, data_dir)
-    return df.select("row_id", *[stand_in(c, F.col(c), seed).alias(c) for c in CONTACT_COLUMNS])
+    df = contacts(spark, data_dir).select("row_id", *CONTACT_COLUMNS)
+    df = df.withColumns({f"new_{c}": stand_in(c, F.col(c), seed=seed) for c in CONTACT_COLUMNS})
+    return df.select("row_id", *[other_than(c, F.col(c), F.col(f"new_{c}"), seed).alias(c) for c in CONTACT_COLUMNS])

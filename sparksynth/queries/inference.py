@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparksynth.operators import classify
 from sparksynth.queries.contacts import CONTACT_COLUMNS, contacts, unpivot
-from sparksynth.session import table
+from sparksynth.session import kept, table
 
 HOLDOUT_MODULUS = 5
 
+log = logging.getLogger(__name__)
+
 
 def split(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(training rows, held-out rows): every fifth value_id is held out."""
@@ -20,28 +24,27 @@ def split(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def value_method_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted generator for every unlabelled or held-out value."""
+    """Predicted generator for every unlabelled or held-out value; logs the accuracy on the held-out ones."""
     values = table(spark, data_dir, "labeled_values")
     train, _ = split(values)
     model = classify.fit(train)
     todo = values.filter(F.col("method").isNull() | (F.col("value_id") % HOLDOUT_MODULUS == 0))
-    return classify.predict(model, todo.select("value_id", "value")).select("value_id", "predicted")
+    scored = kept(classify.predict(model, todo.select("value_id", "value", "method")).select("value_id", "method", "predicted"),
+                  "predicted")
+    log.info("accuracy on held-out values: %s", accuracy(scored))
+    return scored.select("value_id", "predicted")
 
 
-def heldout_accuracy(spark: SparkSession, data_dir: str) -> float:
-    """Share of held-out labelled values whose predicted method equals their label."""
-    values = table(spark, data_dir, "labeled_values")
-    train, held = split(values)
-    scored = classify.predict(classify.fit(train), held.select("value_id", "value", "method"))
-    row = scored.agg(F.avg((F.col("predicted") == F.col("method")).cast("double")).alias("a")).first()
-    return float(row.a or 0.0)
+def accuracy(scored: DataFrame) -> float | None:
+    """Share of the labelled rows whose ``predicted`` equals their ``method``; None without any."""
+    return scored.agg(F.avg((F.col("predicted") == F.col("method")).cast("double"))).first()[0]
 
 
 def spec_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exported column, the generator most of its values look like and its null percentage.
 
-    The classifier is trained on all labelled values; each column's cells are
-    scored and the most frequent prediction wins (ties by method name).
+    The classifier is trained on all labelled values; each column's cells are scored and the most frequent prediction
+    wins (ties by method name). A column that is null throughout has no generator.
     """
     model = classify.fit(table(spark, data_dir, "labeled_values"))
     rows = contacts(spark, data_dir).select(*CONTACT_COLUMNS)
@@ -50,7 +53,5 @@ def spec_inference(spark: SparkSession, data_dir: str) -> DataFrame:
         F.round(F.avg(F.col("value").isNull().cast("double")) * 100, 1).alias("null_percent"))
     scored = classify.predict(model, cells.filter(F.col("value").isNotNull()))
     votes = scored.groupBy("column_name", "predicted").agg(F.count(F.lit(1)).alias("n"))
-    best = votes.groupBy("column_name").agg(
-        F.max(F.struct("n", F.expr("reverse(predicted)").alias("_tie"), "predicted")).alias("b"))
-    return (best.select("column_name", F.col("b.predicted").alias("faker_method"))
-            .join(nulls, "column_name"))
+    best = votes.groupBy("column_name").agg(F.min_by("predicted", F.struct(-F.col("n"), "predicted")).alias("faker_method"))
+    return nulls.join(best, "column_name", "left").select("column_name", "faker_method", "null_percent")

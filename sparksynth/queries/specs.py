@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sparksynth.plans import catalog
 from sparksynth.plans.spec import LEGACY_CELL_BUDGET
-from sparksynth.session import table
+from sparksynth.session import new_folder, table
 
 # Newest upload per path; ties go to the larger spec_id.
 LATEST_SPEC_VERSIONS_SQL = """
@@ -67,9 +67,19 @@ def parse_method_params(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("spec_id", "c.position", "c.params_ok", "c.date_pattern", "c.end_date"))
 
 
+def upsert_catalog(uploads: DataFrame, current: str | None, out_path: str) -> DataFrame:
+    """Merge new spec files into the catalog table at ``current`` (None for an empty one) and write its next version to
+    ``out_path``. Each file must come once; the order of batches doesn't matter."""
+    merged = catalog.latest_versions(uploads)
+    if current is not None:
+        merged = catalog.merge_versions(uploads.sparkSession.read.parquet(current), merged)
+    merged.write.parquet(out_path)
+    return uploads.sparkSession.read.schema(merged.schema).parquet(out_path)
+
+
 def latest_spec_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current catalog: every path with its newest file."""
-    return catalog.latest_versions(table(spark, data_dir, "spec_docs"))
+    """The current catalog, every path with its newest file, written as a table that later uploads can be merged into."""
+    return upsert_catalog(table(spark, data_dir, "spec_docs"), None, new_folder(spark, "spec-catalog"))
 
 
 def method_usage(spark: SparkSession, data_dir: str) -> DataFrame:

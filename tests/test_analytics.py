@@ -116,3 +116,20 @@ def test_luhn_and_iban_audits(spark, sf01):
     for r in L.iban_audit(spark, sf01).collect():
         assert r.valid == iban(vals[r.value_id]), vals[r.value_id]
         assert r.country == vals[r.value_id].strip().replace(" ", "")[:2]
+
+
+def test_column_without_values_is_profiled(spark, sf001, tmp_path):
+    rows = spark.read.parquet(f"{sf001}/contact_rows.parquet")
+    rows.withColumn("homepage", F.lit(None).cast("string")).write.parquet(f"{tmp_path}/contact_rows.parquet")
+    got = {r.column_name: r for r in C.contact_profile(spark, str(tmp_path)).collect()}
+    assert len(got) == len(C.CONTACT_COLUMNS)
+    assert (got["homepage"].non_null, got["homepage"].distinct_values, got["homepage"].max_len) == (0, 0, None)
+
+
+def test_equal_stand_in_is_drawn_again(spark):
+    v = F.col("v")
+    rows = spark.createDataFrame([("a",), (None,)], "v string")
+    # As if the first draw had given the original back.
+    got = [r[0] for r in rows.select(C.other_than("full_name", v, v)).collect()]
+    want = [r[0] for r in rows.select(C.stand_in("full_name", v, 1)).collect()]
+    assert got == [want[0], None] and got[0] != "a"

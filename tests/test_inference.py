@@ -10,7 +10,8 @@ EXPECTED = {"full_name": "name", "mailing_address": "address", "phone": "phone_n
 
 
 def test_heldout_accuracy(spark, sf01):
-    assert I.heldout_accuracy(spark, sf01) >= 0.9
+    train, held = I.split(spark.read.parquet(f"{sf01}/labeled_values.parquet"))
+    assert I.accuracy(classify.predict(classify.fit(train), held)) >= 0.9
 
 
 def test_classifier_output_and_trim(spark, sf01):

@@ -39,6 +39,8 @@ SPEC_CASES = [
     '{"num_rows": 5, "columns": [{"column_name": "a", "faker_method": "date", "faker_method_param": "end_datetime=datetime.date(2001, 2, 30)"}]}',
     '{"num_rows": 5, "columns": [{"column_name": "a", "faker_method": "date", "faker_method_param": "a=1, a=2"}]}',
     '{"num_rows": 5, "columns": [{"column_name": "a", "faker_method": "date", "faker_method_param": ""}]}',
+    '{"num_rows": 5, "columns": [{"column_name": "a", "faker_method": "date", "faker_method_param": "pattern=\'%d, pattern=%m\'"}]}',
+    '{"num_rows": 5, "columns": [{"column_name": "a", "faker_method": "date", "faker_method_param": "note=\'x, end_datetime=datetime.date(1, 99, 1)\'"}]}',
     '{"num_rows": 5, "columns": ["a"]}',
     '[1, 2]',
     '',
@@ -140,3 +142,13 @@ def test_method_usage_counts(spark, sf01):
             want[c.method][2] += spec.num_rows
     got = {r.faker_method: [r.n_specs, r.n_columns, r.rows_requested] for r in Q.method_usage(spark, sf01).collect()}
     assert got == want
+
+
+def test_catalog_table_takes_uploads_in_any_order(spark, sf001, tmp_path):
+    docs = spark.read.parquet(f"{sf001}/spec_docs.parquet")
+    old, new = docs.filter("spec_id % 3 = 0"), docs.filter("spec_id % 3 <> 0")
+    whole = Q.latest_spec_versions(spark, sf001)
+    for i, (first, second) in enumerate([(old, new), (new, old)]):
+        Q.upsert_catalog(first, None, f"{tmp_path}/{i}-a")
+        merged = Q.upsert_catalog(second, f"{tmp_path}/{i}-a", f"{tmp_path}/{i}-b")
+        assert merged.count() == whole.count() and merged.exceptAll(whole).isEmpty()
