@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparksynth.operators import classify
+from sparksynth.operators import classify, columns
 from sparksynth.queries.contacts import CONTACT_COLUMNS, contacts, unpivot
 from sparksynth.session import kept, table
 
@@ -41,17 +41,27 @@ def accuracy(scored: DataFrame) -> float | None:
 
 
 def spec_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per exported column, the generator most of its values look like and its null percentage.
+    """Per exported column, the generator that its cells together look like most, and its null percentage.
 
-    The classifier is trained on all labelled values; each column's cells are scored and the most frequent prediction
-    wins (ties by method name). A column that is null throughout has no generator.
+    The generators are learnt from all labelled values, and every cell counts. A column that is null throughout has no
+    generator.
     """
-    model = classify.fit(table(spark, data_dir, "labeled_values"))
-    rows = contacts(spark, data_dir).select(*CONTACT_COLUMNS)
-    cells = unpivot(rows, [])
+    cells = unpivot(contacts(spark, data_dir).select(*CONTACT_COLUMNS), [])
     nulls = cells.groupBy("column_name").agg(
         F.round(F.avg(F.col("value").isNull().cast("double")) * 100, 1).alias("null_percent"))
-    scored = classify.predict(model, cells.filter(F.col("value").isNotNull()))
-    votes = scored.groupBy("column_name", "predicted").agg(F.count(F.lit(1)).alias("n"))
-    best = votes.groupBy("column_name").agg(F.min_by("predicted", F.struct(-F.col("n"), "predicted")).alias("faker_method"))
-    return nulls.join(best, "column_name", "left").select("column_name", "faker_method", "null_percent")
+    named = columns.name_methods(columns.learn(table(spark, data_dir, "labeled_values")), cells, "column_name")
+    return nulls.join(named, "column_name", "left").select("column_name", F.col("method").alias("faker_method"), "null_percent")
+
+
+def spec_inference_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of export, how many columns with a known generator ``spec_inference`` would name correctly.
+
+    Generators are learnt from the labelled values alone. Columns without a known generator or without a cell don't count.
+    """
+    known = table(spark, data_dir, "known_columns").filter(F.col("method").isNotNull())
+    cells = known.select("column_id", F.explode("cells").alias("value"))
+    named = columns.name_methods(columns.learn(table(spark, data_dir, "labeled_values")), cells, "column_id")
+    judged = known.select("column_id", "exported_at", F.col("method").alias("truth")).join(named, "column_id")
+    return judged.groupBy(F.trunc("exported_at", "month").alias("month")).agg(
+        F.count("*").alias("columns_judged"), F.count_if(F.col("truth") == F.col("method")).alias("correct")).withColumn(
+        "accuracy", F.col("correct") / F.col("columns_judged"))

@@ -66,3 +66,10 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def finished_tables(spark: SparkSession, folder: str) -> list[str]:
+    """The tables right under ``folder`` whose writing came to its end: only those have a ``_SUCCESS`` file."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/*/_SUCCESS")
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [f.getPath().getParent().toString() for f in files or []]

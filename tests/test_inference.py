@@ -39,3 +39,11 @@ def test_spec_inference(spark, sf01):
     for c in EXPECTED:
         nulls = contact.filter(F.col(c).isNull()).count()
         assert rows[c].null_percent == round(100 * nulls / n, 1)
+
+
+def test_spec_inference_accuracy(spark, sf01):
+    rows = I.spec_inference_accuracy(spark, sf01).collect()
+    assert len({r.month for r in rows}) == len(rows) and all(r.month.day == 1 for r in rows)
+    assert sum(r.correct for r in rows) >= 0.85 * sum(r.columns_judged for r in rows)
+    known = spark.read.parquet(f"{sf01}/known_columns.parquet").filter("method is not null and exists(cells, c -> c is not null)")
+    assert sum(r.columns_judged for r in rows) == known.count()
