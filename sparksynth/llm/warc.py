@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 #: Readers of Zstandard skip these frames. The first holds the dictionary; the second is empty and ends each record.
 DICTIONARY, BREAK = b"\x5d\x2a\x4d\x18", b"\x50\x2a\x4d\x18\0\0\0\0"
 DICTIONARY_BYTES = 64 * 1024
-#: The dictionary is trained on so many records at most, the first bytes of each. It shortens files and changes no record.
+#: The dictionary is trained on about so many records, the first bytes of each. It shortens files and changes no record.
 SAMPLES, SAMPLE_BYTES = 512, 32 * 1024
 #: Payloads with fewer bytes are written again each time.
 LEAST_REVISIT = 0
@@ -92,8 +92,9 @@ def write_archives(pages: DataFrame, path: str, html_col: str = "html", least_re
     """
     date = date or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = with_refers_to(pages, F.col(html_col), least_revisit)
+    one_in = -(-pages.count() // SAMPLES) or 1
     some = pages.select("page_id", "url", F.substring(html_col, 1, SAMPLE_BYTES).alias("html"))
-    some = some.orderBy(F.xxhash64("page_id", "url"), "page_id").limit(SAMPLES).collect()
+    some = some.filter(F.pmod(F.xxhash64("page_id", "url"), F.lit(one_in)) == 0).dropDuplicates(["page_id", "url"]).collect()
     frame = train([record(r.page_id, r.url, (r.html or "").encode(), None, date) for r in some])
 
     def compressed(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
