@@ -9,11 +9,43 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: In English, German, French and Spanish as addresses spell them, by topic: sex, gambling, medicines, loans, copied software.
 #: One of these as a whole word is enough to reject a URL.
-STRICT = ("porn", "porno", "xxx", "hentai", "camgirls", "escorts", "viagra", "cialis", "warez", "keygen", "onlinecasino")
-#: Several different ones together reject it; alone they also occur in harmless addresses.
-SOFT = ("adult", "sex", "sexy", "nude", "hot", "girls", "cams", "dating", "casino", "poker", "slots", "betting", "bonus",
-        "pills", "pharmacy", "cheap", "replica", "loans", "crack", "torrent", "free", "download")
+STRICT = tuple("""
+    porn porno pornos pornstar pornstars pornofilm pornofilme pornovideos xxx xrated hentai camgirl camgirls camsex sexcam sexcams
+    sexchat sextape sextapes sexshow sexshows sexfilme sexvideos sextreff sexkontakte blowjob blowjobs handjob handjobs cumshot
+    cumshots creampie gangbang gangbangs bukkake milf milfs deepthroat upskirt upskirts slut sluts slutty whore whores boobs cunt
+    cunts fuck fucks fucked fucking fucker escorts callgirl callgirls ficken titten fotze fotzen muschi nutte nutten hure huren
+    schlampe schlampen salope salopes pute putes putas branlette partouze follando tetas culos mamadas
+    onlinecasino onlinecasinos freespins sportwetten wettbonus tragaperras tragamonedas
+    viagra cialis levitra kamagra potenzmittel
+    paydayloan paydayloans minicreditos
+    warez keygen keygens crackz serialz nulled
+""".split())
+#: Several different ones together reject it; alone they also occur in harmless addresses. Forms joined by / count as one.
+SOFT = tuple("""
+    adult/adults sex/sexe/sexo sexy/sexiest erotic/erotica/erotik/erotisch/erotique/erotiques/erotico/eroticos/eroticas
+    nude/nudes/naked/nackt/nackte/nue/nues/desnuda/desnudas hot/hottest/heiss/heisse/chaude/chaudes/caliente/calientes
+    hottie/hotties girl/girls/chicas babe/babes amateur/amateurs/amateure mature/matures/reife horny/geil/geile/cachondas
+    cam/cams/webcam/webcams stripper/strippers/striptease fetish/fetishes/fetisch bdsm/bondage anal orgasm/orgasms
+    orgy/orgies/orgie swinger/swingers/libertin/libertine/libertines escort hookup/hookups affair/affairs/seitensprung
+    dating flirt/flirten single/singles rencontre/rencontres citas pussy/pussies/chatte tits/titties uncensored/unzensiert
+    casino/casinos/kasino/kasinos poker slot/slots/spielautomat/spielautomaten roulette blackjack baccarat bingo
+    jackpot/jackpots lotto/lottery/lotteries/lotterie/loterie/loteria spin/spins odds tipster/tipsters
+    bet/bets/betting/bettor/wager/wagers/wagering/wette/wetten/parier/apuesta/apuestas/apostar
+    gamble/gambler/gamblers/gambling/gluecksspiel/gluecksspiele bookie/bookies/bookmaker/bookmakers/sportsbook/sportsbooks
+    win/wins/winner/winners/winning/gewinn/gewinne/gewinnen/gagner/gagnant/gagnants/ganar/ganador bonus/bonuses/boni/bono/bonos
+    pill/pills/pille/pillen/pilule/pilules/pastilla/pastillas pharmacy/pharmacies/apotheke/pharmacie/farmacia meds rezeptfrei
+    xanax/tramadol/oxycontin/vicodin/sildenafil/tadalafil/phentermine steroid/steroids/steroide penis/potenz enlargement
+    cheap/cheapest/billig/billige/barato/baratos/barata/baratas replica/replicas/replika/replikas/replique/repliques
+    fake/fakes/counterfeit/knockoff/knockoffs rolex/vuitton/gucci
+    loan/loans/kredit/kredite/pret/prets/prestamo/prestamos payday instant/sofort schufafrei cash/bargeld/dinero
+    crack/cracks/cracked torrent/torrents pirated/piratebay serial/serials activator leaked/leaks
+    free/gratis/gratuit/gratuits/gratuite/gratuites/kostenlos/kostenlose download/downloads/telecharger/descargar
+""".split())
+#: What names made of several words are padded with. These let the others be seen and don't count.
+PADDING = tuple("online live best top real super mega world club zone hub shop store site web video videos movie movies tube game games "
+                "sport sports chat my the for now today".split())
 LEAST_SOFT = 2
 
 
@@ -42,19 +74,29 @@ def listed(url_host: Column, url_path: Column, rules: dict[str, str]) -> Column:
 @lru_cache(4)
 def _terms(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    for term in (*soft, *strict):
-        found.add_word(term, (term, term in strict))
+    for kind, terms in ((None, PADDING), (1, soft), (0, strict)):
+        for term in terms:
+            for form in term.split("/"):
+                found.add_word(form, (form, term, kind))
     found.make_automaton()
     return found
 
 
 def count_terms(url: str | None, strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT) -> tuple[int, int]:
-    """How many different strict and soft terms a URL has as words of their own, without letters on either side."""
+    """How many different strict and soft terms a URL has, as words of their own or in words made up of terms alone:
+    ``freebets`` has two, ``essex`` none."""
     text, hits = (url or "").lower(), (set(), set())
-    for end, (term, is_strict) in _terms(strict, soft).iter(text):
-        start = end - len(term) + 1
-        if not text[start - 1 : start].isalpha() and not text[end + 1 : end + 2].isalpha():
-            hits[not is_strict].add(term)
+    reached: dict[int, tuple] = {}  # the terms that fill a word from its start up to here
+    for end, (form, term, kind) in _terms(strict, soft).iter(text):
+        start = end - len(form) + 1
+        before = () if not text[start - 1 : start].isalpha() else reached.get(start)
+        if before is None or end + 1 in reached:  # the longest last word comes first
+            continue
+        reached[end + 1] = (*before, (term, kind))
+        if not text[end + 1 : end + 2].isalpha():
+            for found, of in reached[end + 1]:
+                if of is not None:
+                    hits[of].add(found)
     return len(hits[0]), len(hits[1])
 
 
