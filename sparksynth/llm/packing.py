@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -19,28 +20,61 @@ def cost(capacity: int) -> float:
     return capacity + capacity**2 / 16_384
 
 
+class _Unclaimed:
+    """How many pieces of each size are still to come that no open bin counts on."""
+
+    def __init__(self, sizes: list[int]):
+        self.count = [0] * (max(sizes, default=0) + 1)
+        for size in sizes:
+            self.count[size] += 1
+        self.below = list(range(len(self.count)))  # leads to the next smaller size of which there are some
+
+    def largest(self, room: int) -> int:
+        """The largest size that fits into ``room``, or 0."""
+        at = end = min(room, len(self.count) - 1)
+        while end and not self.count[end]:
+            end = self.below[end] if self.below[end] < end else end - 1
+        while at > end:
+            self.below[at], at = end, self.below[at] if self.below[at] < at else at - 1
+        return end
+
+    def filling(self, room: int) -> list[tuple[int, int]]:
+        """Sizes, and how many of each, that fill ``room`` if the largest that fits always comes next."""
+        out = []
+        while size := self.largest(room):
+            n = min(self.count[size], room // size)
+            out.append((size, n))
+            room = min(room - n * size, size - 1)
+        return out
+
+
 def pack(sizes: list[int], capacities: tuple[int, ...] = CAPACITIES) -> list[tuple[int, int, int]]:
     """For each size (at most the largest capacity): its bin, its offset in the bin, and the bin's final capacity.
 
     Largest first, each goes where it leaves the least room. If it fits nowhere, a bin opens whose capacity costs least
-    for each word that the sizes still to come could fill it with. At last every bin shrinks to the smallest capacity
-    that holds its contents.
+    for each word that the sizes still to come can really place in it; other bins then don't count on those. At last
+    every bin shrinks to the smallest capacity that holds its contents.
     """
     capacities = tuple(sorted(capacities))
-    left, rest = sum(sizes), []  # rest: (room, bin) of all open bins, sorted
+    unclaimed, to_come = _Unclaimed(sizes), Counter(sizes)
+    rest: list[tuple[int, int]] = []  # (room, bin) of all open bins, sorted
     filled: list[int] = []
     placed: list[tuple[int, int]] = [(0, 0)] * len(sizes)
     for i in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
         size = sizes[i]
+        to_come[size] -= 1
+        unclaimed.count[size] = min(unclaimed.count[size], to_come[size])
         if (at := bisect_left(rest, (size, -1))) < len(rest):
             room, bin_ = rest.pop(at)
         else:
-            room = min((c for c in capacities if c >= size), key=lambda c: (cost(c) / max(1, min(c, left)), c))
+            plans = [(c, unclaimed.filling(c - size)) for c in capacities if c >= size]
+            room, claimed = min(plans, key=lambda p: (cost(p[0]) / (size + sum(s * n for s, n in p[1])), p[0]))
+            for s, n in claimed:
+                unclaimed.count[s] -= n
             bin_ = len(filled)
             filled.append(0)
         placed[i] = bin_, filled[bin_]
         filled[bin_] += size
-        left -= size
         if room > size:
             insort(rest, (room - size, bin_))
     final = [next(c for c in capacities if c >= f) for f in filled]

@@ -89,6 +89,14 @@ def test_packing_holds_everything_once(spark):
     assert packing.pack_texts(df.limit(0), F.col("n")).count() == 0
 
 
+def test_capacities_suit_the_sizes():
+    for sizes, fill in (([600] * 600, 0.87), ([1100] * 600, 0.8), ([550 + i % 150 for i in range(600)], 0.9), ([600] * 300 + [400] * 300, 0.95)):
+        bins = {b: c for b, _, c in packing.pack(sizes)}
+        assert sum(sizes) >= fill * sum(bins.values())
+    assert {c for *_, c in packing.pack([600] * 600)} == {2048}
+    assert packing.pack([]) == [] and packing.pack([600]) == [(0, 0, 1024)]
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in draw.normal(size=8).round(1)]) for i in range(120)] + [
