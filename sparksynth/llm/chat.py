@@ -53,7 +53,8 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     rank from 1), ``place`` on it (from 1), ``id`` and the branch's ``score``.
 
     A branch scores the mean of its messages; of equal ones the longer, then the one with the smaller leaf, comes first.
-    Self-joins double the distance covered each time, so long threads take few rounds.
+    Self-joins double the distance covered each time, so long threads take few rounds. Each round's branches are kept as a
+    table, so that plans stay small however long a thread is.
     """
     steps = _steps(messages)
     parents = steps[0].filter("up is not null").select("conv_id", F.col("up").alias("id")).distinct()
@@ -63,6 +64,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     way = leaves.withColumn("branch", F.row_number().over(order)).filter(F.col("branch") <= branches).select(
         "conv_id", "branch", "score", "id", F.col("depth").alias("place"))
     for i, step in enumerate(steps[:-1]):
+        way = kept(way, "branches")
         further = way.join(step.filter("up is not null").select("conv_id", "id", "up"), ["conv_id", "id"])
         way = way.union(further.select("conv_id", "branch", "score", "up", F.col("place") - 2**i))
     return way

@@ -124,6 +124,15 @@ def test_chats_read_back_exactly(spark):
     assert chat.format_chats(chat.chained(df.limit(0))).count() == 0
 
 
+def test_plans_of_long_threads_stay_small(spark):
+    rows = spark.range(1000).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.lit("user").alias("role"),
+                                    F.concat(F.lit("turn "), "id").alias("text"))  # made up turns
+    chats = chat.format_chats(chat.chained(rows))
+    assert len(chats._jdf.queryExecution().optimizedPlan().toString()) < 10_000
+    got = chat.read_chats(chats).first()
+    assert [t.text for t in got.turns] == [f"turn {i}" for i in range(1000)]
+
+
 def test_best_branches_of_reply_trees(spark):
     rows = [(1, 1, None, 0.0), (1, 2, 1, 1.0), (1, 3, 1, 5.0), (1, 4, 2, 9.0), (1, 5, 77, 1.0), (2, 1, 2, 1.0), (2, 2, 1, 1.0)]
     df = spark.createDataFrame([(c, i, p, "user", f"m{i}", s) for c, i, p, s in rows],
