@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,22 +34,29 @@ def chained(turns: DataFrame) -> DataFrame:
 
 
 def _steps(messages: DataFrame) -> list[DataFrame]:
-    """For every message, ``up``: the one 1, 2, 4, ... replies above it, a table for each distance, and the number and
-    ``score`` of the messages passed on the way. The last table reaches the roots, where ``up`` is null."""
+    """A table for each distance of 1, 2, 4, ... replies: ``up``, the message so far above, and the number and ``score`` of the
+    messages passed on the way. A message is in every table up to the one that passes its root, where ``up`` is null."""
     there = messages.select("conv_id", F.col("id").alias("parent"), F.lit(1).alias("known"))
     step = messages.select("conv_id", "id", "parent", "score").join(there, ["conv_id", "parent"], "left").select(
         "conv_id", "id", F.when(F.col("known") == 1, F.col("parent")).alias("up"),
         F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"), F.lit(1).cast("long").alias("depth"))
     steps, longest = [kept(step, "replies")], messages.count()
+    all_ = steps[0]
     while not (open_ := steps[-1].filter("up is not null")).isEmpty() and 2 ** (len(steps) - 1) <= longest:
-        above = steps[-1].select("conv_id", F.col("id").alias("up"), F.col("up").alias("next"),
-                                 F.col("score").alias("more"), F.col("depth").alias("further"))
-        steps.append(kept(steps[-1].join(above, ["conv_id", "up"], "left").select(
-            "conv_id", "id", F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-            (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth")), "replies"))
+        above = all_.select("conv_id", F.col("id").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"),
+                            F.col("depth").alias("further"))
+        steps.append(kept(open_.join(above, ["conv_id", "up"]).select(
+            "conv_id", "id", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score"),
+            (F.col("depth") + F.col("further")).alias("depth")), "replies"))
+        all_ = reached(steps).union(steps[-1].filter("up is not null"))
     return steps
 
 
+def reached(steps: list[DataFrame]) -> DataFrame:
+    """The messages whose roots ``steps`` have passed, each once."""
+    return reduce(DataFrame.union, [step.filter("up is null") for step in steps])
+
+
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The messages on the ``branches`` best ways from a root to a leaf of each conversation: ``conv_id``, ``branch`` (its
     rank from 1), ``place`` on it (from 1), ``id`` and the branch's ``score``.
@@ -58,7 +67,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     """
     steps = _steps(messages)
     parents = steps[0].filter("up is not null").select("conv_id", F.col("up").alias("id")).distinct()
-    leaves = steps[-1].filter("up is null").join(parents, ["conv_id", "id"], "left_anti")
+    leaves = reached(steps).join(parents, ["conv_id", "id"], "left_anti")
     leaves = leaves.withColumn("score", F.col("score") / F.col("depth"))
     order = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("depth"), "id")
     way = leaves.withColumn("branch", F.row_number().over(order)).filter(F.col("branch") <= branches).select(
