@@ -15,6 +15,11 @@ def flatten_newlines(c: Column) -> Column:
     return F.translate(c, "\n\r", " ")
 
 
+def flattened_sql(cell: str) -> str:
+    """SQL of :func:`flatten_newlines`."""
+    return f"translate({cell}, '\\n\\r', ' ')"
+
+
 def null_threshold(percent: float | None) -> int:
     """Draws below this number null a cell."""
     if percent is None:

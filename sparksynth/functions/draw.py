@@ -67,6 +67,18 @@ def draw_expr(key: Column, k1: Column, k2: Column, n: int | Column, inside: bool
     return F.shiftright(x * n_col.cast("long"), 32)
 
 
+def mixed_sql(key: str, k1: str | int, k2: str | int) -> str:
+    """SQL of the mixed 32-bit number behind a draw, short enough to stand in functions over arrays."""
+    return (f"aggregate(array({k1}, {k2} ^ shiftrightunsigned({key}, 32), 0L), {key} & {MASK32}L, "
+            f"(x, y) -> ((x ^ y ^ shiftright(x ^ y, 16)) * {MIX_MULTIPLIER}L) & {MASK32}L)")
+
+
+def flat_mixed_sql(key: str, k1: int, k2: int) -> str:
+    """The same number as :func:`mixed_sql` without a function over an array: longer, but compiled with the stage around it."""
+    mix = lambda x: f"((({x} ^ shiftright({x}, 16)) * {MIX_MULTIPLIER}L) & {MASK32}L)"
+    return mix(mix(f"({mix(f'(({key} & {MASK32}L) ^ {k1}L)')} ^ {k2}L ^ shiftrightunsigned({key}, 32))"))
+
+
 def draw_python(key: int, k1: int, k2: int, n: int) -> int:
     """Plain-Python twin of :func:`draw_expr`, used to check the Spark form."""
 

@@ -1,12 +1,12 @@
 """Value generators: one builder per generator method.
 
-A builder takes a :class:`Gen` (the row key, where the key words come from, and
-the locale pack) plus keyword parameters, and returns a string ``Column``. The
-same builder serves both ways of planning:
+A builder takes a :class:`Gen` (a locale pack, and names for the row's key and
+draws) plus keyword parameters, and returns the SQL text of a string
+expression. Text is quick to build and serves every way of generating:
 
-* one spec at a time, with key words as literals (fully code-generated), and
-* a whole catalog of specs in one job, with key words carried per spec column
-  (see :mod:`sparksynth.plans.catalog`).
+* columns of one table, planned one by one (:mod:`sparksynth.plans.generate`), and
+* rows that each name their own generator, in DataFrames and in plain SQL
+  (:mod:`sparksynth.functions.by_method`).
 
 Shapes follow the usual conventions of fake-data libraries; values are
 reproducible and never contain CR or LF except the line break inside
@@ -16,405 +16,357 @@ reproducible and never contain CR or LF except the line break inside
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from sparksynth.functions import vocab as V
-from sparksynth.functions.checks import ean_check_digit, luhn_check_digit, mod97, letters_to_digits
-from sparksynth.functions.draw import KeySource, draw_expr, literal_array, once, subkey
+from sparksynth.functions.draw import mixed_sql, tag_words
 
 EPOCH = dt.date(1970, 1, 1)
 DEFAULT_END = dt.date(2025, 1, 1)
 DEFAULT_DATE_PATTERN = "yyyy-MM-dd"
 SECONDS_TO_DEFAULT_END = (DEFAULT_END - EPOCH).days * 86400
+LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def text_sql(value: str) -> str:
+    """A string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") + "'"
+
+
+def once(value: str, name: str, use: str) -> str:
+    """``use``, in which ``name`` stands for ``value``, computed a single time however often ``use`` mentions it."""
+    return f"transform(array({value}), {name} -> {use})[0]"
+
+
+def concat(*parts: str) -> str:
+    return parts[0] if len(parts) == 1 else f"concat({', '.join(parts)})"
+
+
+def padded(number: str, width: int) -> str:
+    return f"lpad(string({number}), {width}, '0')"
 
 
 class Gen:
-    """What a builder needs: the row key, its key words and the locale pack.
+    """What a builder writes its SQL with.
 
-    A draw with a ``key`` of its own belongs to one item of a variable-length text.
+    ``draws`` names an array with one mixed 32-bit number for each of ``tags``, the uses of randomness that builders
+    asked for so far, and ``words`` an array with the key words behind each. A draw with a ``key`` of its own belongs to one
+    item of a variable-length text.
     """
 
-    def __init__(self, key: Column, keys: KeySource, pack: V.LocalePack):
-        self.key = key
-        self.keys = keys
-        self.pack = pack
+    def __init__(self, pack: V.LocalePack, key: str = "key", draws: str = "draws", words: str = "words"):
+        self.pack, self.key, self.draws, self._words = pack, key, draws, words
+        self.tags: list[str] = []
+
+    def _place(self, tag: str) -> int:
+        if tag not in self.tags:
+            self.tags.append(tag)
+        return self.tags.index(tag)
 
-    def draw(self, tag: str, n: int | Column, key: Column | None = None) -> Column:
-        k1, k2 = self.keys.words(tag)
-        return draw_expr(self.key if key is None else key, k1, k2, n, inside=key is not None)
+    def words(self, tag: str) -> tuple[str, str]:
+        """The two key words of a tag."""
+        place = self._place(tag)
+        return f"{self._words}[{place}].a", f"{self._words}[{place}].b"
 
-    def pick(self, tag: str, values: Sequence[str], key: Column | None = None) -> Column:
+    def draw(self, tag: str, n: int | str, key: str | None = None) -> str:
+        """Uniform long in ``[0, n)``."""
+        mixed = f"{self.draws}[{self._place(tag)}]" if key is None else mixed_sql(key, *self.words(tag))
+        return f"shiftright({mixed} * {n}, 32)"
+
+    def pick(self, tag: str, values: Sequence[str], key: str | None = None) -> str:
         if len(values) == 1:
-            return F.lit(values[0])
-        return F.get(literal_array(values), self.draw(tag, len(values), key).cast("int"))
+            return text_sql(values[0])
+        return f"split({text_sql('|'.join(values))}, '[|]')[{self.draw(tag, len(values), key)}]"
 
-    def number(self, tag: str, lo: int, hi: int, key: Column | None = None) -> Column:
+    def number(self, tag: str, lo: int, hi: int, key: str | None = None) -> str:
         """Uniform integer in ``[lo, hi]``."""
-        return self.draw(tag, hi - lo + 1, key) + F.lit(lo)
+        return f"({self.draw(tag, hi - lo + 1, key)} + {lo})"
 
-    def digits(self, tag: str, width: int, key: Column | None = None) -> Column:
+    def digits(self, tag: str, width: int) -> str:
         """``width`` zero-padded decimal digits."""
-        parts = []
-        i = 0
-        while width > 0:
-            w = min(width, 9)
-            parts.append(F.lpad(self.draw(f"{tag}.{i}", 10 ** w, key).cast("string"), w, "0"))
-            width -= w
-            i += 1
-        return parts[0] if len(parts) == 1 else F.concat(*parts)
-
-    def hex_digits(self, tag: str, width: int, key: Column | None = None) -> Column:
+        return concat(*[padded(self.draw(f"{tag}.{i}", 10 ** min(9, width - at)), min(9, width - at))
+                        for i, at in enumerate(range(0, width, 9))])
+
+    def hex_digits(self, tag: str, width: int) -> str:
         """``width`` lower-case hex digits (width <= 7)."""
-        return F.lpad(F.lower(F.hex(self.draw(tag, 16 ** width, key))), width, "0")
+        return f"lpad(lower(hex({self.draw(tag, 16 ** width)})), {width}, '0')"
 
-    def template(self, tag: str, fmt: str, key: Column | None = None) -> Column:
+    def template(self, tag: str, layout: str) -> str:
         """Fill a layout: each run of '#' becomes digits, each '?' an upper-case letter."""
-        parts: list[Column] = []
-        literal = ""
-        i = 0
-        j = 0
-        while i < len(fmt):
-            ch = fmt[i]
-            if ch == "#":
-                run = 1
-                while i + run < len(fmt) and fmt[i + run] == "#":
-                    run += 1
-                if literal:
-                    parts.append(F.lit(literal))
-                    literal = ""
-                parts.append(self.digits(f"{tag}.{j}", run, key))
-                j += 1
-                i += run
-            elif ch == "?":
-                if literal:
-                    parts.append(F.lit(literal))
-                    literal = ""
-                parts.append(self.pick(f"{tag}.{j}", LETTERS, key))
-                j += 1
-                i += 1
-            else:
-                literal += ch
-                i += 1
-        if literal:
-            parts.append(F.lit(literal))
-        return parts[0] if len(parts) == 1 else F.concat(*parts)
-
-    def choose(self, tag: str, options: Sequence[Column], key: Column | None = None,
-               weights: Sequence[int] | None = None) -> Column:
+        parts, filled = [], 0
+        for part in re.findall(r"#+|[?]|[^#?]+", layout):
+            if part[0] not in "#?":
+                parts.append(text_sql(part))
+                continue
+            name, filled = f"{tag}.{filled}", filled + 1
+            parts.append(self.digits(name, len(part)) if part[0] == "#" else f"substr('{LETTERS}', int({self.draw(name, 26)}) + 1, 1)")
+        return concat(*parts)
+
+    def choose(self, tag: str, options: Sequence[str], weights: Sequence[int] | None = None) -> str:
         """One of several alternatives, picked by a draw (optionally weighted)."""
         if len(options) == 1:
             return options[0]
-        weights = list(weights) if weights is not None else [1] * len(options)
-        d = self.draw(tag, sum(weights), key)
-        bound = 0
-        expr = None
-        for opt, w in zip(options[:-1], weights[:-1]):
-            bound += w
-            expr = F.when(d < bound, opt) if expr is None else expr.when(d < bound, opt)
-        return expr.otherwise(options[-1])
+        weights = weights or [1] * len(options)
+        draw, bounds = self.draw(tag, sum(weights)), itertools.accumulate(weights)
+        cases = " ".join(f"WHEN {draw} < {bound} THEN {option}" for bound, option in zip(bounds, options[:-1]))
+        return f"CASE {cases} ELSE {options[-1]} END"
+
+    def syllables(self, tag: str, heads: Sequence[str], tails: Sequence[str], key: str | None = None) -> str:
+        return concat(self.pick(f"{tag}.h", heads, key), self.pick(f"{tag}.t", tails, key))
 
-    def syllables(self, tag: str, heads: Sequence[str], tails: Sequence[str],
-                  key: Column | None = None) -> Column:
-        return F.concat(self.pick(f"{tag}.h", heads, key), self.pick(f"{tag}.t", tails, key))
 
+class ColumnGen(Gen):
+    """For one column whose name and seed are known when planning, so that its key words are literals."""
 
-LETTERS = tuple("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-_FOLD_FROM = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
-_FOLD_TO = "aaaaaaceeeeiiiinooooouuuuyy"
+    def __init__(self, pack: V.LocalePack, key: str, draws: str, seed: int, column: str):
+        super().__init__(pack, key, draws)
+        self.seed, self.column = seed, column
 
+    def words(self, tag: str) -> tuple[str, str]:
+        self._place(tag)
+        a, b = tag_words(self.seed, self.column, tag)
+        return f"{a}L", f"{b}L"
 
-def ascii_fold(c: Column) -> Column:
+
+def ascii_fold(text: str) -> str:
     """Lower-case ASCII letters and digits only (accents folded, other characters dropped)."""
-    low = F.lower(c)
-    low = F.replace(low, F.lit("ß"), F.lit("ss"))
-    low = F.replace(low, F.lit("æ"), F.lit("ae"))
-    low = F.replace(low, F.lit("œ"), F.lit("oe"))
-    return F.regexp_replace(F.translate(low, _FOLD_FROM, _FOLD_TO), "[^a-z0-9]", "")
+    low = f"replace(replace(replace(lower({text}), 'ß', 'ss'), 'æ', 'ae'), 'œ', 'oe')"
+    return f"regexp_replace(translate({low}, 'àáâãäåçèéêëìíîïñòóôõöùúûüýÿ', 'aaaaaaceeeeiiiinooooouuuuyy'), '[^a-z0-9]', '')"
 
 
 # ---------------------------------------------------------------- names
 
-def given_name(g: Gen, tag: str = "given", key: Column | None = None) -> Column:
-    return g.syllables(tag, g.pack.given_heads, g.pack.given_tails, key)
+def given_name(g: Gen, tag: str = "given") -> str:
+    return g.syllables(tag, g.pack.given_heads, g.pack.given_tails)
 
 
-def family_name(g: Gen, tag: str = "family", key: Column | None = None) -> Column:
-    return g.syllables(tag, g.pack.family_heads, g.pack.family_tails, key)
+def family_name(g: Gen, tag: str = "family") -> str:
+    return g.syllables(tag, g.pack.family_heads, g.pack.family_tails)
 
 
-def name(g: Gen) -> Column:
+def name(g: Gen) -> str:
     """Given and family name; one in ten has a prefix, and one in ten a suffix."""
     layout = g.draw("layout", 10)
-    return F.concat_ws(" ", F.when(layout == 8, g.pick("prefix", g.pack.prefixes)), given_name(g), family_name(g),
-                       F.when(layout == 9, g.pick("suffix", g.pack.suffixes)))
+    return (f"concat_ws(' ', IF({layout} = 8, {g.pick('prefix', g.pack.prefixes)}, NULL), {given_name(g)}, {family_name(g)}, "
+            f"IF({layout} = 9, {g.pick('suffix', g.pack.suffixes)}, NULL))")
 
 
-def first_name(g: Gen) -> Column:
+def first_name(g: Gen) -> str:
     return given_name(g)
 
 
-def last_name(g: Gen) -> Column:
+def last_name(g: Gen) -> str:
     return family_name(g)
 
 
-def prefix(g: Gen) -> Column:
+def prefix(g: Gen) -> str:
     return g.pick("prefix", g.pack.prefixes)
 
 
-def suffix(g: Gen) -> Column:
+def suffix(g: Gen) -> str:
     return g.pick("suffix", g.pack.suffixes)
 
 
 # ---------------------------------------------------------------- addresses
 
-def building_number(g: Gen, tag: str = "bn") -> Column:
+def building_number(g: Gen, tag: str = "bn") -> str:
+    widths = (3, 4, 5) if g.pack.address_style == "us" else (1, 2, 3)
+    return g.choose(f"{tag}.w", [f"string({g.number(f'{tag}.{w}', 10 ** (w - 1), 10 ** w - 1)})" for w in widths])
+
+
+def street_name(g: Gen, tag: str = "street") -> str:
+    base = g.syllables(f"{tag}.n", g.pack.street_heads, g.pack.street_tails)
+    kind = g.pick(f"{tag}.s", g.pack.street_suffixes)
     if g.pack.address_style == "us":
-        widths = (3, 4, 5)
-    else:
-        widths = (1, 2, 3)
-    return g.choose(f"{tag}.w", [g.number(f"{tag}.{w}", 10 ** (w - 1), 10 ** w - 1).cast("string")
-                                 for w in widths])
-
-
-def street_name(g: Gen, tag: str = "street") -> Column:
-    p = g.pack
-    base = g.syllables(f"{tag}.n", p.street_heads, p.street_tails)
-    sfx = g.pick(f"{tag}.s", p.street_suffixes)
-    if p.address_style == "us":
-        return F.concat_ws(" ", base, sfx)
-    if p.address_style == "de":
-        return F.concat(base, sfx)
-    return F.concat_ws(" ", sfx, base)
-
-
-def street_address(g: Gen, tag: str = "sa") -> Column:
-    p = g.pack
-    bn = building_number(g, f"{tag}.bn")
-    st = street_name(g, f"{tag}.st")
-    if p.address_style == "us":
-        secondary = g.choose(f"{tag}.sec", [
-            F.concat(F.lit(" Apt. "), g.number(f"{tag}.apt", 100, 999).cast("string")),
-            F.concat(F.lit(" Suite "), g.number(f"{tag}.suite", 100, 999).cast("string")),
-            F.lit(""),
-        ], weights=[1, 1, 8])
-        return F.concat(bn, F.lit(" "), st, secondary)
-    if p.address_style == "de":
-        return F.concat_ws(" ", st, bn)
-    if p.address_style == "fr":
-        return F.concat(bn, F.lit(", "), st)
-    return F.concat(st, F.lit(", "), bn)
-
-
-def city(g: Gen, tag: str = "city") -> Column:
+        return concat(base, "' '", kind)
+    return concat(base, kind) if g.pack.address_style == "de" else concat(kind, "' '", base)
+
+
+def street_address(g: Gen, tag: str = "sa") -> str:
+    number, street = building_number(g, f"{tag}.bn"), street_name(g, f"{tag}.st")
+    if g.pack.address_style == "us":
+        flat, suite = g.number(f"{tag}.apt", 100, 999), g.number(f"{tag}.suite", 100, 999)
+        return concat(number, "' '", street, g.choose(f"{tag}.sec", [
+            concat("' Apt. '", flat), concat("' Suite '", suite), "''"], weights=[1, 1, 8]))
+    if g.pack.address_style == "de":
+        return concat(street, "' '", number)
+    return concat(number, "', '", street) if g.pack.address_style == "fr" else concat(street, "', '", number)
+
+
+def city(g: Gen, tag: str = "city") -> str:
     return g.syllables(tag, g.pack.city_heads, g.pack.city_tails)
 
 
-def state(g: Gen) -> Column:
+def state(g: Gen) -> str:
     return g.pick("state", [s for s, _ in g.pack.states])
 
 
-def state_abbr(g: Gen, tag: str = "state_abbr") -> Column:
+def state_abbr(g: Gen, tag: str = "state_abbr") -> str:
     return g.pick(tag, [a for _, a in g.pack.states])
 
 
-def postcode(g: Gen, tag: str = "postcode") -> Column:
+def postcode(g: Gen, tag: str = "postcode") -> str:
     return g.digits(tag, 5)
 
 
-def country(g: Gen) -> Column:
+def country(g: Gen) -> str:
     return g.pick("country", [c for c, _ in V.COUNTRIES])
 
 
-def country_code(g: Gen) -> Column:
+def country_code(g: Gen) -> str:
     return g.pick("country_code", [c for _, c in V.COUNTRIES])
 
 
-def address(g: Gen) -> Column:
-    street = street_address(g)
-    town = city(g)
-    code = postcode(g)
+def address(g: Gen) -> str:
+    street, town, code = street_address(g), city(g), postcode(g)
     if g.pack.address_style == "us":
-        line2 = F.concat(town, F.lit(", "), state_abbr(g), F.lit(" "), code)
-    else:
-        line2 = F.concat_ws(" ", code, town)
-    return F.concat(street, F.lit("\n"), line2)
+        return concat(street, text_sql("\n"), town, "', '", state_abbr(g), "' '", code)
+    return concat(street, text_sql("\n"), code, "' '", town)
 
 
-def phone_number(g: Gen) -> Column:
-    formats = g.pack.phone_formats
-    return g.choose("fmt", [g.template(f"f{i}", f) for i, f in enumerate(formats)])
+def phone_number(g: Gen) -> str:
+    return g.choose("fmt", [g.template(f"f{i}", f) for i, f in enumerate(g.pack.phone_formats)])
 
 
 # ---------------------------------------------------------------- companies
 
-def company(g: Gen) -> Column:
-    p = g.pack
-    f1, f2, f3 = family_name(g, "c1"), family_name(g, "c2"), family_name(g, "c3")
-    return F.concat(f1, g.choose("layout", [
-        F.concat(F.lit(" "), g.pick("sfx", p.company_suffixes)),
-        F.concat(F.lit("-"), f2),
-        F.concat(F.lit(", "), f2, F.lit(f" {p.and_word} "), f3),
-    ], weights=[2, 1, 1]))
+def company(g: Gen) -> str:
+    first, second, third = (family_name(g, tag) for tag in ("c1", "c2", "c3"))
+    return concat(first, g.choose("layout", [
+        concat("' '", g.pick("sfx", g.pack.company_suffixes)), concat("'-'", second),
+        concat("', '", second, text_sql(f" {g.pack.and_word} "), third)], weights=[2, 1, 1]))
 
 
-def company_suffix(g: Gen) -> Column:
+def company_suffix(g: Gen) -> str:
     return g.pick("sfx", g.pack.company_suffixes)
 
 
-def catch_phrase(g: Gen) -> Column:
-    return F.concat_ws(" ", g.pick("promise", V.PROMISES), g.pick("of", V.PROMISED), g.pick("to", V.PROMISED_TO))
+def catch_phrase(g: Gen) -> str:
+    return concat(g.pick("promise", V.PROMISES), "' '", g.pick("of", V.PROMISED), "' '", g.pick("to", V.PROMISED_TO))
 
 
-def job(g: Gen) -> Column:
-    p = g.pack
-    return F.concat(g.pick("head", p.job_heads), F.lit(p.job_joiner), g.pick("tail", p.job_tails))
+def job(g: Gen) -> str:
+    return concat(g.pick("head", g.pack.job_heads), text_sql(g.pack.job_joiner), g.pick("tail", g.pack.job_tails))
 
 
 # ---------------------------------------------------------------- internet
 
-def user_name(g: Gen, tag: str = "user") -> Column:
-    parts = F.struct(ascii_fold(given_name(g, f"{tag}.g")).alias("first"), ascii_fold(family_name(g, f"{tag}.f")).alias("last"),
-                     g.number(f"{tag}.n", 1, 99).cast("string").alias("number"), g.draw(f"{tag}.layout", 6).alias("layout"))
-
-    def laid_out(p: Column) -> Column:
-        first, last = p["first"], p["last"]
-        return (F.when(p["layout"] == 0, F.concat(first, F.lit("."), last))
-                .when(p["layout"] == 1, F.concat(first, last))
-                .when(p["layout"] == 2, F.concat(F.substring(first, 1, 1), last))
-                .when(p["layout"] == 3, F.concat(last, p["number"]))
-                .when(p["layout"] == 4, F.concat(first, F.lit("_"), last))
-                .otherwise(F.concat(last, F.lit("."), first)))
-
-    return once(parts, laid_out)
+def user_name(g: Gen, tag: str = "user") -> str:
+    layout, number = g.draw(f"{tag}.layout", 6), g.number(f"{tag}.n", 1, 99)
+    return once(f"named_struct('first', {ascii_fold(given_name(g, f'{tag}.g'))}, 'last', {ascii_fold(family_name(g, f'{tag}.f'))})", "u",
+                f"CASE {layout} WHEN 0 THEN concat(u.first, '.', u.last) WHEN 1 THEN concat(u.first, u.last) "
+                f"WHEN 2 THEN concat(left(u.first, 1), u.last) WHEN 3 THEN concat(u.last, {number}) "
+                "WHEN 4 THEN concat(u.first, '_', u.last) ELSE concat(u.last, '.', u.first) END")
 
 
-def domain_name(g: Gen, tag: str = "host") -> Column:
-    a = ascii_fold(family_name(g, f"{tag}.a"))
-    b = ascii_fold(family_name(g, f"{tag}.b"))
-    more = g.choose(f"{tag}.layout", [F.lit(""), F.concat(F.lit("-"), b)], weights=[3, 1])
-    return F.concat(a, more, F.lit("."), g.pick(f"{tag}.zone", V.HOST_ZONES))
+def domain_name(g: Gen, tag: str = "host") -> str:
+    more = concat("'-'", ascii_fold(family_name(g, f"{tag}.b")))
+    return concat(ascii_fold(family_name(g, f"{tag}.a")), g.choose(f"{tag}.layout", ["''", more], weights=[3, 1]), "'.'",
+                  g.pick(f"{tag}.zone", V.HOST_ZONES))
 
 
-def email(g: Gen) -> Column:
+def email(g: Gen) -> str:
     domain = g.choose("dom", [g.pick("free", g.pack.email_domains), domain_name(g)], weights=[3, 1])
-    return F.concat(user_name(g), F.lit("@"), domain)
+    return concat(user_name(g), "'@'", domain)
 
 
-def url(g: Gen, tag: str = "url") -> Column:
-    www = g.choose(f"{tag}.www", [F.lit("www."), F.lit("")])
-    return F.concat(g.pick(f"{tag}.scheme", V.URL_SCHEMES), F.lit("://"), www, domain_name(g, f"{tag}.host"),
-                    F.lit("/"))
+def url(g: Gen, tag: str = "url") -> str:
+    return concat(g.pick(f"{tag}.scheme", V.URL_SCHEMES), "'://'", g.choose(f"{tag}.www", ["'www.'", "''"]),
+                  domain_name(g, f"{tag}.host"), "'/'")
 
 
-def uri(g: Gen) -> Column:
+def uri(g: Gen) -> str:
     """A page of one section and one title, both words of the locale."""
-    section, title = (ascii_fold(_word(g, subkey(g.key, i, 5))) for i in (0, 1))
-    return F.concat(url(g), section, F.lit("/"), title, F.lit(".html"))
+    section, title = (ascii_fold(_word(g, subkey_sql(g.key, i, 5))) for i in (0, 1))
+    return concat(url(g), section, "'/'", title, "'.html'")
 
 
-def ipv4(g: Gen) -> Column:
-    return F.concat_ws(".", *[g.draw(f"o{i}", 256).cast("string") for i in range(4)])
+def ipv4(g: Gen) -> str:
+    return f"concat_ws('.', {', '.join(f'string({g.draw(f"o{i}", 256)})' for i in range(4))})"
 
 
-def ipv6(g: Gen) -> Column:
-    return F.concat_ws(":", *[F.lower(F.hex(g.draw(f"h{i}", 65536))) for i in range(8)])
+def ipv6(g: Gen) -> str:
+    return f"lower(concat_ws(':', {', '.join(f'hex({g.draw(f"h{i}", 65536)})' for i in range(8))}))"
 
 
-def mac_address(g: Gen) -> Column:
-    return F.concat_ws(":", *[g.hex_digits(f"b{i}", 2) for i in range(6)])
+def mac_address(g: Gen) -> str:
+    return f"concat_ws(':', {', '.join(g.hex_digits(f'b{i}', 2) for i in range(6))})"
 
 
-def user_agent(g: Gen) -> Column:
+def user_agent(g: Gen) -> str:
     platform = g.pick("platform", V.UA_PLATFORMS)
-    major = g.number("major", 60, 130).cast("string")
-    build = g.number("build", 1000, 6999).cast("string")
-    patch = g.number("patch", 10, 250).cast("string")
-    minor = g.number("minor", 5, 17).cast("string")
+    major, build_, patch, minor = (g.number(tag, lo, hi) for tag, lo, hi in (
+        ("major", 60, 130), ("build", 1000, 6999), ("patch", 10, 250), ("minor", 5, 17)))
+    webkit, fox = "') AppleWebKit/537.36 (KHTML, like Gecko) Chrome/'", "'.0) Gecko/20100101 Firefox/'"
     return g.choose("browser", [
-        F.concat(F.lit("Mozilla/5.0 ("), platform, F.lit(") AppleWebKit/537.36 (KHTML, like Gecko) Chrome/"),
-                 major, F.lit(".0."), build, F.lit("."), patch, F.lit(" Safari/537.36")),
-        F.concat(F.lit("Mozilla/5.0 ("), platform, F.lit("; rv:"), major, F.lit(".0) Gecko/20100101 Firefox/"),
-                 major, F.lit(".0")),
-        F.concat(F.lit("Mozilla/5.0 ("), platform, F.lit(") AppleWebKit/605.1.15 (KHTML, like Gecko) Version/"),
-                 minor, F.lit(".0 Safari/605.1.15")),
-        F.concat(F.lit("Opera/9.80 ("), platform, F.lit(") Presto/2.12."), patch, F.lit(" Version/"), minor,
-                 F.lit(".00")),
+        concat("'Mozilla/5.0 ('", platform, webkit, major, "'.0.'", build_, "'.'", patch, "' Safari/537.36'"),
+        concat("'Mozilla/5.0 ('", platform, "'; rv:'", major, fox, major, "'.0'"),
+        concat("'Mozilla/5.0 ('", platform, "') AppleWebKit/605.1.15 (KHTML, like Gecko) Version/'", minor, "'.0 Safari/605.1.15'"),
+        concat("'Opera/9.80 ('", platform, "') Presto/2.12.'", patch, "' Version/'", minor, "'.00'"),
     ])
 
 
 # ---------------------------------------------------------------- dates and times
 
-def _hms(seconds: Column) -> Column:
-    h = F.floor(seconds / 3600).cast("int")
-    m = F.floor((seconds % 3600) / 60).cast("int")
-    s = (seconds % 60).cast("int")
-    return F.concat_ws(":", F.lpad(h.cast("string"), 2, "0"), F.lpad(m.cast("string"), 2, "0"),
-                       F.lpad(s.cast("string"), 2, "0"))
+def _hms(seconds: str) -> str:
+    return concat(padded(f"{seconds} div 3600", 2), "':'", padded(f"{seconds} % 3600 div 60", 2), "':'", padded(f"{seconds} % 60", 2))
 
 
-def _as_date(value) -> Column:
-    if isinstance(value, Column):
-        return value
-    if isinstance(value, dt.datetime):
-        value = value.date()
-    return F.lit(value)
+def _day(value) -> str:
+    """A date, or the SQL of one."""
+    return value if isinstance(value, str) else f"DATE'{value:%Y-%m-%d}'"
 
 
-def date(g: Gen, pattern: str | Column | None = None, end_datetime=None, start_date=None) -> Column:
-    """A date from ``start_date`` (1970-01-01) to ``end_datetime`` (2025-01-01), both inclusive."""
-    start = EPOCH if start_date is None else start_date
-    end = DEFAULT_END if end_datetime is None else end_datetime
-    if isinstance(start, Column) or isinstance(end, Column):
-        n = F.greatest(F.datediff(_as_date(end), _as_date(start)) + 1, F.lit(1))
-    else:
-        start = start.date() if isinstance(start, dt.datetime) else start
-        end = end.date() if isinstance(end, dt.datetime) else end
-        if end < start:
-            raise ValueError(f"end_datetime {end} is before start_date {start}")
+def date(g: Gen, pattern: str | None = None, end_datetime=None, start_date=None, pattern_sql: str | None = None) -> str:
+    """A date from ``start_date`` (1970-01-01) to ``end_datetime`` (2025-01-01), both inclusive; each a date, or its SQL.
+
+    ``pattern_sql`` is the SQL of a pattern known at run time only; where it is null the default holds.
+    """
+    start, end = start_date or EPOCH, end_datetime or DEFAULT_END
+    if isinstance(start, dt.date) and isinstance(end, dt.date):
         n = (end - start).days + 1
-    day = F.date_add(_as_date(start), g.draw("day", n).cast("int"))
-    if pattern is None or (isinstance(pattern, str) and pattern == DEFAULT_DATE_PATTERN):
-        return day.cast("string")
-    if isinstance(pattern, str):
-        return F.date_format(day, pattern)
-    return F.coalesce(F.call_function("date_format", day, pattern), day.cast("string"))
+        if n < 1:
+            raise ValueError(f"end_datetime {end} is before start_date {start}")
+    else:
+        n = f"greatest(datediff({_day(end)}, {_day(start)}) + 1, 1)"
+    day = f"date_add({_day(start)}, int({g.draw('day', n)}))"
+    if pattern_sql:
+        return f"coalesce(date_format({day}, {pattern_sql}), string({day}))"
+    return f"string({day})" if pattern in (None, DEFAULT_DATE_PATTERN) else f"date_format({day}, {text_sql(pattern)})"
 
 
-def time(g: Gen) -> Column:
+def time(g: Gen) -> str:
     return _hms(g.draw("sec", 86400))
 
 
-def iso8601(g: Gen) -> Column:
+def iso8601(g: Gen) -> str:
     s = g.draw("instant", SECONDS_TO_DEFAULT_END + 1)
-    day = F.date_add(F.lit(EPOCH), F.floor(s / 86400).cast("int"))
-    return F.concat(day.cast("string"), F.lit("T"), _hms(s % 86400))
+    return concat(f"string(date_add({_day(EPOCH)}, int({s} div 86400)))", "'T'", _hms(f"({s} % 86400)"))
 
 
-def year(g: Gen) -> Column:
-    day = F.date_add(F.lit(EPOCH), g.draw("day", (DEFAULT_END - EPOCH).days + 1).cast("int"))
-    return F.lpad(F.year(day).cast("string"), 4, "0")
+def year(g: Gen) -> str:
+    return f"string(year(date_add({_day(EPOCH)}, int({g.draw('day', (DEFAULT_END - EPOCH).days + 1)}))))"
 
 
-def month(g: Gen) -> Column:
-    return F.lpad((g.draw("month", 12) + 1).cast("string"), 2, "0")
+def month(g: Gen) -> str:
+    return padded(g.number("month", 1, 12), 2)
 
 
-def month_name(g: Gen) -> Column:
+def month_name(g: Gen) -> str:
     return g.pick("month", g.pack.month_names)
 
 
-def day_of_month(g: Gen) -> Column:
-    return F.lpad((g.draw("dom", 31) + 1).cast("string"), 2, "0")
+def day_of_month(g: Gen) -> str:
+    return padded(g.number("dom", 1, 31), 2)
 
 
-def day_of_week(g: Gen) -> Column:
+def day_of_week(g: Gen) -> str:
     return g.pick("dow", g.pack.day_names)
 
 
-def timezone(g: Gen) -> Column:
+def timezone(g: Gen) -> str:
     return g.pick("tz", V.TIMEZONES)
 
 
@@ -425,159 +377,145 @@ MAX_PARAGRAPH_SENTENCES = 6
 TEXT_SENTENCES = 8
 
 
-def _word(g: Gen, key: Column) -> Column:
-    return F.concat(g.pick("w.h", g.pack.word_heads, key), g.pick("w.t", g.pack.word_tails, key))
+def subkey_sql(key: str, i: int | str, bits: int) -> str:
+    """Key of the ``i``-th item inside one cell; keys below 2^53 give distinct ones for ``i < 2^bits``."""
+    return f"(shiftleft({key}, {bits}) | {i})"
 
 
-def word(g: Gen) -> Column:
-    return _word(g, g.key)
+def _word(g: Gen, key: str | None = None) -> str:
+    return concat(g.pick("w.h", g.pack.word_heads, key), g.pick("w.t", g.pack.word_tails, key))
 
 
-def _sentence(g: Gen, key: Column) -> Column:
-    n = g.number("s.n", 3, MAX_SENTENCE_WORDS, key)
-    keys = F.transform(F.sequence(F.lit(0).cast("long"), n - 1), lambda i: subkey(key, i, 5))
-    words = F.array_join(F.transform(keys, lambda k: _word(g, k)), " ")
-    return once(words, lambda s: F.concat(F.upper(F.substring(s, 1, 1)), F.substring(s, 2, 1 << 20), F.lit(".")))
+def word(g: Gen) -> str:
+    return _word(g)
 
 
-def sentence(g: Gen) -> Column:
-    return _sentence(g, g.key)
+def _sentence(g: Gen, key: str) -> str:
+    keys = f"transform(sequence(0L, {g.number('s.n', 3, MAX_SENTENCE_WORDS, key)} - 1), i -> {subkey_sql(key, 'i', 5)})"
+    return once(f"array_join(transform({keys}, k -> {_word(g, 'k')}), ' ')", "s", "concat(upper(left(s, 1)), substr(s, 2), '.')")
 
 
-def _sentences(g: Gen, key: Column, tag: str, lo: int, hi: int) -> Column:
-    n = g.number(tag, lo, hi, key)
-    keys = F.transform(F.sequence(F.lit(0).cast("long"), n - 1), lambda j: subkey(key, j, 4))
-    return F.transform(keys, lambda k: _sentence(g, k))
+def sentence(g: Gen) -> str:
+    return _sentence(g, g.key)
 
 
-def paragraph(g: Gen) -> Column:
-    return F.array_join(_sentences(g, g.key, "p.n", 3, MAX_PARAGRAPH_SENTENCES), " ")
+def _sentences(g: Gen, tag: str, lo: int, hi: int) -> str:
+    keys = f"transform(sequence(0L, {g.number(tag, lo, hi)} - 1), j -> {subkey_sql(g.key, 'j', 4)})"
+    return f"transform({keys}, m -> {_sentence(g, 'm')})"
 
 
-def text(g: Gen, max_nb_chars: int | Column | None = None) -> Column:
-    """Whole sentences up to ``max_nb_chars`` (200) characters."""
-    limit = F.lit(200) if max_nb_chars is None else (
-        max_nb_chars if isinstance(max_nb_chars, Column) else F.lit(int(max_nb_chars)))
+def paragraph(g: Gen) -> str:
+    return f"array_join({_sentences(g, 'p.n', 3, MAX_PARAGRAPH_SENTENCES)}, ' ')"
 
-    def filled(parts: Column) -> Column:
-        whole = F.aggregate(parts, F.lit(""), lambda acc, s: F.when(
-            (acc == "") & (F.length(s) <= limit), s).when(
-            (acc != "") & (F.length(acc) + 1 + F.length(s) <= limit), F.concat(acc, F.lit(" "), s)).otherwise(acc))
-        cut = F.concat(F.rtrim(F.get(parts, 0).substr(F.lit(1), F.greatest(limit - 1, F.lit(1)))), F.lit("."))
-        return F.coalesce(F.nullif(whole, F.lit("")), cut)
 
-    return once(_sentences(g, g.key, "t.n", 1, TEXT_SENTENCES), filled)
+def text(g: Gen, max_nb_chars: int | str | None = None) -> str:
+    """Whole sentences up to ``max_nb_chars`` (200) characters; a number, or its SQL."""
+    limit = 200 if max_nb_chars is None else max_nb_chars if isinstance(max_nb_chars, str) else int(max_nb_chars)
+    whole = (f"aggregate(parts, '', (t, s) -> CASE WHEN t = '' AND length(s) <= {limit} THEN s "
+             f"WHEN t <> '' AND length(t) + 1 + length(s) <= {limit} THEN concat(t, ' ', s) ELSE t END)")
+    cut = f"concat(rtrim(left(parts[0], greatest({limit} - 1, 1))), '.')"
+    return once(_sentences(g, "t.n", 1, TEXT_SENTENCES), "parts", f"coalesce(nullif({whole}, ''), {cut})")
 
 
 # ---------------------------------------------------------------- finance
 
-def credit_card_number(g: Gen) -> Column:
-    bodies = [F.concat(F.lit(issuer), g.digits(f"{name_}.{issuer}.d", length - len(issuer) - 1))
+def credit_card_number(g: Gen) -> str:
+    bodies = [concat(f"'{issuer}'", g.digits(f"{name_}.{issuer}.d", length - len(issuer) - 1))
               for name_, issuers, length in V.CARD_LAYOUTS for issuer in issuers]
-    longest = max(length for _, _, length in V.CARD_LAYOUTS) - 1
-    # Zeros in front change no check digit, so all lengths share one sum.
-    check = lambda body: once(F.lpad(body, longest, "0"), lambda b: luhn_check_digit(b, longest))
-    return once(g.choose("layout", bodies), lambda body: F.concat(body, check(body)))
-
-
-def credit_card_expire(g: Gen) -> Column:
-    mm = F.lpad((g.draw("mm", 12) + 1).cast("string"), 2, "0")
-    yy = F.lpad((g.number("yy", 25, 34)).cast("string"), 2, "0")
-    return F.concat(mm, F.lit("/"), yy)
+    right = "array_position(transform(sequence(0, 9), d -> luhn_check(concat(body, d))), true) - 1"
+    return once(g.choose("layout", bodies), "body", f"concat(body, {right})")
 
 
-def iban(g: Gen) -> Column:
-    cc = g.pack.iban_country
+def credit_card_expire(g: Gen) -> str:
+    return concat(padded(g.number("mm", 1, 12), 2), "'/'", padded(g.number("yy", 25, 34), 2))
 
-    def checked(bban: Column) -> Column:
-        numeric = F.concat(letters_to_digits(bban), F.lit(letters_to_digits_text(cc) + "00"))
-        return F.concat(F.lit(cc), F.lpad((F.lit(98) - once(numeric, mod97)).cast("string"), 2, "0"), bban)
 
-    return once(g.template("bban", V.IBAN_LAYOUTS[cc]), checked)
+def iban(g: Gen) -> str:
+    """An account number whose two check digits leave a remainder of 1 when the whole, with letters as 10 to 35, is divided by 97."""
+    land = g.pack.iban_country
+    digits = "array_join(transform(split(account, ''), c -> IF(c > '9', string(ascii(c) - 55), c)), '')"
+    rest = f"concat({digits}, '{''.join(str(ord(c) - 55) for c in land)}00')"
+    return once(g.template("bban", V.IBAN_LAYOUTS[land]), "account",
+                concat(f"'{land}'", padded(f"98 - CAST({rest} AS DECIMAL(38, 0)) % 97", 2), "account"))
 
 
-def letters_to_digits_text(s: str) -> str:
-    return "".join(str(ord(ch) - 55) if ch.isalpha() else ch for ch in s.upper())
-
-
-def currency_code(g: Gen) -> Column:
+def currency_code(g: Gen) -> str:
     return g.pick("cur", V.CURRENCY_CODES)
 
 
 # ---------------------------------------------------------------- identifiers
 
-def _hash_input(g: Gen, tag: str) -> Column:
-    k1, k2 = g.keys.words(tag)
-    return F.concat_ws(":", k1.cast("string"), k2.cast("string"), g.key.cast("string"))
+def _hash_input(g: Gen, tag: str) -> str:
+    return f"concat_ws(':', {', '.join(f'string({x})' for x in (*g.words(tag), g.key))})"
+
+
+def uuid4(g: Gen) -> str:
+    a, b, c, d, e, f = (g.hex_digits(f"g{i}", 4) for i in range(6))
+    variant = concat(f"substr('89ab', int({g.draw('var', 4)}) + 1, 1)", g.hex_digits("vary", 3))
+    return concat(a, b, "'-'", c, "'-4'", g.hex_digits("ver", 3), "'-'", variant, "'-'", d, e, f)
 
 
-def uuid4(g: Gen) -> Column:
-    grp = [g.hex_digits(f"g{i}", 4) for i in range(6)]
-    version = F.concat(F.lit("4"), g.hex_digits("ver", 3))
-    variant = F.concat(g.pick("var", ("8", "9", "a", "b")), g.hex_digits("vary", 3))
-    return F.concat(grp[0], grp[1], F.lit("-"), grp[2], F.lit("-"), version, F.lit("-"), variant, F.lit("-"),
-                    grp[3], grp[4], grp[5])
+def md5(g: Gen) -> str:
+    return f"md5({_hash_input(g, 'md5')})"
 
 
-def md5(g: Gen) -> Column:
-    return F.md5(_hash_input(g, "md5"))
+def sha1(g: Gen) -> str:
+    return f"sha1({_hash_input(g, 'sha1')})"
 
 
-def sha1(g: Gen) -> Column:
-    return F.sha1(_hash_input(g, "sha1"))
+def sha256(g: Gen) -> str:
+    return f"sha2({_hash_input(g, 'sha256')}, 256)"
 
 
-def sha256(g: Gen) -> Column:
-    return F.sha2(_hash_input(g, "sha256"), 256)
+def ssn(g: Gen) -> str:
+    area = g.number("area", 1, 898)  # there is no area 666
+    return concat(padded(f"IF({area} >= 666, {area} + 1, {area})", 3), "'-'", padded(g.number("group", 1, 99), 2), "'-'",
+                  padded(g.number("serial", 1, 9999), 4))
 
 
-def ssn(g: Gen) -> Column:
-    area = g.number("area", 1, 898)
-    area = F.when(area >= 666, area + 1).otherwise(area)
-    group = g.number("group", 1, 99)
-    serial = g.number("serial", 1, 9999)
-    return F.concat_ws("-", F.lpad(area.cast("string"), 3, "0"), F.lpad(group.cast("string"), 2, "0"),
-                       F.lpad(serial.cast("string"), 4, "0"))
+def _with_ean_digit(body: str) -> str:
+    """12 digits and their check digit: the sum of all 13, weighted 1, 3, 1, ..., is a multiple of 10."""
+    total = " + ".join(f"int(substr(body, {i + 1}, 1)) * {3 if i % 2 else 1}" for i in range(12))
+    return once(body, "body", f"concat(body, (10 - ({total}) % 10) % 10)")
 
 
-def ean13(g: Gen) -> Column:
-    return once(g.digits("body", 12), lambda body: F.concat(body, ean_check_digit(body, 12)))
+def ean13(g: Gen) -> str:
+    return _with_ean_digit(g.digits("body", 12))
 
 
-def isbn13(g: Gen) -> Column:
-    body = F.concat(g.pick("prefix", ("978", "979")), g.digits("body", 9))
-    return once(body, lambda b: F.concat(b, ean_check_digit(b, 12)))
+def isbn13(g: Gen) -> str:
+    return _with_ean_digit(concat(g.pick("prefix", ("978", "979")), g.digits("body", 9)))
 
 
-def license_plate(g: Gen) -> Column:
+def license_plate(g: Gen) -> str:
     return g.choose("fmt", [g.template(f"p{i}", f) for i, f in enumerate(g.pack.plate_formats)])
 
 
 # ---------------------------------------------------------------- colours and files
 
-def color_name(g: Gen) -> Column:
+def color_name(g: Gen) -> str:
     return g.pick("color", V.COLOR_NAMES)
 
 
-def hex_color(g: Gen) -> Column:
-    return F.concat(F.lit("#"), g.hex_digits("rgb", 6))
+def hex_color(g: Gen) -> str:
+    return concat("'#'", g.hex_digits("rgb", 6))
 
 
-def file_extension(g: Gen) -> Column:
+def file_extension(g: Gen) -> str:
     return g.pick("ext", [e for e, _ in V.FILE_TYPES])
 
 
-def file_name(g: Gen) -> Column:
-    return F.concat(word(g), F.lit("."), file_extension(g))
+def file_name(g: Gen) -> str:
+    return concat(word(g), "'.'", file_extension(g))
 
 
-def mime_type(g: Gen) -> Column:
+def mime_type(g: Gen) -> str:
     return g.pick("mime", [m for _, m in V.FILE_TYPES])
 
 
 # ---------------------------------------------------------------- registry
 
-Builder = Callable[..., Column]
+Builder = Callable[..., str]
 
 METHODS: dict[str, Builder] = {
     # names
@@ -612,13 +550,13 @@ METHODS: dict[str, Builder] = {
 
 # Keyword parameters each method honours; others are accepted and ignored.
 METHOD_PARAMS: dict[str, tuple[str, ...]] = {
-    "date": ("pattern", "end_datetime", "start_date"),
+    "date": ("pattern", "end_datetime", "start_date", "pattern_sql"),
     "text": ("max_nb_chars",),
 }
 
 
-def build(method: str, g: Gen, params: dict | None = None) -> Column:
-    """The value column of one generator method."""
+def build(method: str, g: Gen, params: dict | None = None) -> str:
+    """The SQL of one generator method's value."""
     if method not in METHODS:
         raise ValueError(f"unknown generator method {method!r}")
     allowed = METHOD_PARAMS.get(method, ())

@@ -11,30 +11,50 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparksynth.functions import vocab
-from sparksynth.functions.cells import flatten_newlines, inject_nulls
-from sparksynth.functions.draw import LiteralKeys
-from sparksynth.functions.providers import Gen, build
+from sparksynth.functions.cells import NULL_RESOLUTION, flattened_sql, null_threshold
+from sparksynth.functions.draw import NULL_TAG, flat_mixed_sql, mixed_sql, tag_words
+from sparksynth.functions.providers import ColumnGen, build, once
 from sparksynth.plans.spec import ColumnSpec, Spec, generator_params, legacy_row_cap, parse_spec
 
 ROWS_PER_PARTITION = 1_000_000
 
 
-def column_expr(key: Column, col: ColumnSpec, locale: str, seed: int, compat: bool = False) -> Column:
-    """One generated, flattened and null-injected column, named after the spec column.
+def cell_sql(g: ColumnGen, col: ColumnSpec, compat: bool = False) -> str:
+    """SQL of one generated, flattened and null-injected cell.
 
     With ``compat`` the parameters and null percentage are ignored, as the
     original single-file service did.
     """
-    g = Gen(key, LiteralKeys(seed, col.name), vocab.pack(locale))
-    params = {} if compat else generator_params(col.method, col.params)
-    value = flatten_newlines(build(col.method, g, params))
-    if not compat:
-        value = inject_nulls(value, key, g.keys, col.null_percent)
-    return value.alias(col.name)
+    value = flattened_sql(build(col.method, g, {} if compat else generator_params(col.method, col.params)))
+    threshold = 0 if compat else null_threshold(col.null_percent)
+    return f"IF({g.draw(NULL_TAG, NULL_RESOLUTION)} >= {threshold}, {value}, NULL)" if threshold else value
+
+
+def value_sql(method: str, column: str, key: str, locale: str | None = None, seed: int = 42) -> str:
+    """SQL of one generated value for any ``key``, itself SQL of a non-negative long; it may stand in a function over an array."""
+    g = ColumnGen(vocab.pack(locale), "key", "draws", seed, column)
+    value = cell_sql(g, ColumnSpec(column, method))
+    draws = f"array({', '.join(mixed_sql('key', *g.words(tag)) for tag in g.tags)})"
+    return once(key, "key", once(draws, "draws", value) if g.tags else value)
+
+
+def with_cells(df: DataFrame, columns: Sequence[tuple[str, ColumnSpec]], locale: str, seed: int, compat: bool = False) -> DataFrame:
+    """``df`` with a generated column for each of ``columns``: the name of a key column, and the column's spec.
+
+    The random numbers of a cell are computed by a projection of their own, each once however often the value uses it.
+    """
+    draws, values = [], []
+    for i, (key, col) in enumerate(columns):
+        key = f"bigint(`{key}`)"
+        g = ColumnGen(vocab.pack(locale), key, f"_draws_{i}", seed, col.name)
+        values.append(F.expr(cell_sql(g, col, compat)).alias(col.name))
+        numbers = ", ".join(flat_mixed_sql(key, *tag_words(seed, col.name, tag)) for tag in g.tags)
+        draws.append(F.expr(f"array({numbers})").alias(f"_draws_{i}"))
+    return df.select("*", *draws).select(*[F.col(f"`{c}`") for c in df.columns], *values)
 
 
 def as_columns(columns: Iterable) -> list[ColumnSpec]:
@@ -62,9 +82,7 @@ def with_generated(df: DataFrame, key: str, columns: Sequence, locale: str | Non
     columns.
     """
     code = vocab.pack(locale).code
-    k = F.col(key).cast("long")
-    exprs = [column_expr(k, c, code, seed) for c in as_columns(columns)]
-    return df.select("*", *exprs)
+    return with_cells(df, [(key, c) for c in as_columns(columns)], code, seed)
 
 
 def row_count(spec: Spec, compat: bool = False, max_cells: int | None = None) -> int:
@@ -91,7 +109,6 @@ def generate(spark: SparkSession, spec, seed: int | None = None, compat: bool =
     if n <= 0:
         raise ValueError("the spec asks for no rows")
     parts = num_partitions or max(1, math.ceil(n / ROWS_PER_PARTITION))
-    base = spark.range(0, n, 1, parts)
-    key = F.col("id")
-    cols = [column_expr(key, c, s.locale, s.seed, compat) for c in s.columns]
-    return base.select(key, *cols) if keep_key else base.select(*cols)
+    # A spec may have a column named id.
+    rows = with_cells(spark.range(0, n, 1, parts).withColumnRenamed("id", "_id"), [("_id", c) for c in s.columns], s.locale, s.seed, compat)
+    return rows.withColumnRenamed("_id", "id") if keep_key else rows.drop("_id")

@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparksynth.functions import vocab
-from sparksynth.functions.cells import flatten_newlines
-from sparksynth.functions.draw import LiteralKeys
-from sparksynth.functions.providers import Gen, build
+from sparksynth.functions.vocab import DEFAULT_LOCALE
+from sparksynth.plans.generate import value_sql, with_cells
+from sparksynth.plans.spec import ColumnSpec
 from sparksynth.session import table
 
 CONTACT_COLUMNS = ("full_name", "mailing_address", "phone", "birth_date", "email", "homepage")
@@ -249,29 +248,29 @@ KEY_MASK = (1 << 62) - 1
 MOST_REDRAWS = 20
 
 
-def value_key(v: Column, salt: int | Column = 0) -> Column:
-    """A non-negative long key derived from a value (equal values give equal keys)."""
-    return F.xxhash64(salt if isinstance(salt, Column) else F.lit(salt), v).bitwiseAND(F.lit(KEY_MASK))
+def value_key(v: str, salt: int | str = 0) -> str:
+    """SQL of a non-negative long key derived from the SQL of a value (equal values give equal keys)."""
+    return f"(xxhash64({salt}, {v}) & {KEY_MASK}L)"
 
 
-def stand_in(column: str, v: Column, salt: int | Column = 0, seed: int = 42, locale: str | None = None) -> Column:
-    """A generated value of the column's kind that depends only on seed, column, ``salt`` and ``v``."""
-    g = Gen(value_key(v, salt), LiteralKeys(seed, column), vocab.pack(locale))
-    return flatten_newlines(build(CONTACT_METHODS[column], g))
+def stand_in(column: str, v: str, salt: int | str = 0, seed: int = 42, locale: str | None = None) -> str:
+    """SQL of a generated value of the column's kind that depends only on seed, column, ``salt`` and ``v``."""
+    return value_sql(CONTACT_METHODS[column], column, value_key(v, salt), locale, seed)
 
 
-def other_than(column: str, v: Column, first: Column, seed: int = 42, locale: str | None = None) -> Column:
-    """``first``, or where it equals the original ``v`` the next stand-in that doesn't; null stays null.
+def other_than(column: str, v: str, first: str, seed: int = 42, locale: str | None = None) -> str:
+    """SQL of ``first``, or where it equals the original ``v`` of the next stand-in that doesn't; null stays null.
 
     Later stand-ins are computed only on rows that need them.
     """
-    later = F.aggregate(F.array(*map(F.lit, range(1, MOST_REDRAWS + 1))), first, lambda found, salt: F.when(
-        found == v, stand_in(column, v, salt, seed, locale)).otherwise(found))
-    return F.when(v.isNull(), None).when(first != v, first).otherwise(later)
+    later = f"IF(found = {v}, {stand_in(column, v, 'salt', seed, locale)}, found)"
+    return (f"CASE WHEN {v} IS NULL THEN NULL WHEN {first} <> {v} THEN {first} "
+            f"ELSE aggregate(sequence(1, {MOST_REDRAWS}), {first}, (found, salt) -> {later}) END")
 
 
 def pseudonymize_contacts(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Personal columns replaced by consistent generated stand-ins (map-only, no shuffle)."""
-    df = contacts(spark, data_dir).select("row_id", *CONTACT_COLUMNS)
-    df = df.withColumns({f"new_{c}": stand_in(c, F.col(c), seed=seed) for c in CONTACT_COLUMNS})
-    return df.select("row_id", *[other_than(c, F.col(c), F.col(f"new_{c}"), seed).alias(c) for c in CONTACT_COLUMNS])
+    df = contacts(spark, data_dir).select("row_id", *[F.col(c).alias(f"_old_{c}") for c in CONTACT_COLUMNS])
+    df = df.withColumns({f"_key_{c}": F.expr(value_key(f"_old_{c}")) for c in CONTACT_COLUMNS})
+    df = with_cells(df, [(f"_key_{c}", ColumnSpec(c, CONTACT_METHODS[c])) for c in CONTACT_COLUMNS], DEFAULT_LOCALE, seed)
+    return df.select("row_id", *[F.expr(other_than(c, f"_old_{c}", c, seed)).alias(c) for c in CONTACT_COLUMNS])

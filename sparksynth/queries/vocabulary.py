@@ -4,26 +4,20 @@ popularity-weighted names and a check that values ignore partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparksynth.functions import vocab
-from sparksynth.functions.draw import LiteralKeys, draw_expr, tag_words_expr
-from sparksynth.functions.providers import Gen, build
-from sparksynth.plans.generate import with_generated
+from sparksynth.functions.draw import draw_expr, tag_words_expr
+from sparksynth.plans.generate import value_sql, with_generated
 from sparksynth.queries.contacts import KEY_MASK
 from sparksynth.session import kept, table
 
 KEY = "c_custkey"
 
 
-def round_key(key, r: int):
-    """The generator key of redraw round ``r`` (round 0 is the key itself)."""
-    return key if r == 0 else F.xxhash64(F.lit(r), key).bitwiseAND(F.lit(KEY_MASK))
-
-
-def email_draw(key, r: int, seed: int, locale: str | None):
-    return build("email", Gen(round_key(key, r), LiteralKeys(seed, "email"), vocab.pack(locale)))
+def email_draw(key: str, r: int, seed: int, locale: str | None) -> Column:
+    """The email of redraw round ``r`` for the key column ``key``; round 0 draws for the key itself."""
+    return F.expr(value_sql("email", "email", f"bigint({key})" if r == 0 else f"(xxhash64({r}, bigint({key})) & {KEY_MASK}L)", locale, seed))
 
 
 def unique_emails(keys: DataFrame, key: str = KEY, seed: int = 42, locale: str | None = None) -> DataFrame:
@@ -37,7 +31,7 @@ def unique_emails(keys: DataFrame, key: str = KEY, seed: int = 42, locale: str |
     k = F.col(key).cast("long")
     pending, accepted, r = kept(keys.select(k.alias(key)).distinct(), "pending"), None, 0
     while accepted is None or not pending.isEmpty():
-        email = email_draw(F.col(key), r, seed, locale)
+        email = email_draw(key, r, seed, locale)
         if r:
             number = F.lpad(F.pmod(F.xxhash64(F.lit(seed), F.lit(r), key), F.lit(10 ** min(r, 18))).cast("string"), r, "0")
             email = F.concat(F.substring_index(email, "@", 1), F.lit("_"), number, F.lit("@"), F.substring_index(email, "@", -1))

@@ -127,9 +127,8 @@ def test_column_without_values_is_profiled(spark, sf001, tmp_path):
 
 
 def test_equal_stand_in_is_drawn_again(spark):
-    v = F.col("v")
     rows = spark.createDataFrame([("a",), (None,)], "v string")
     # As if the first draw had given the original back.
-    got = [r[0] for r in rows.select(C.other_than("full_name", v, v)).collect()]
-    want = [r[0] for r in rows.select(C.stand_in("full_name", v, 1)).collect()]
+    got = [r[0] for r in rows.selectExpr(C.other_than("full_name", "v", "v")).collect()]
+    want = [r[0] for r in rows.selectExpr(C.stand_in("full_name", "v", 1)).collect()]
     assert got == [want[0], None] and got[0] != "a"

@@ -15,6 +15,7 @@ from sparksynth.plans.spec import validate
 from sparksynth.queries import exports as X
 from sparksynth.queries import vocabulary as V
 from sparksynth.session import new_folder
+from sparksynth.sources.delivery import destination
 from sparksynth.sources import exports, sinks
 
 COLS = ["full_name", "mailing_address", "phone", "birth_date", "email", "homepage"]
@@ -182,7 +183,7 @@ def test_inject_nulls(spark, sf01):
 
 def test_unique_emails_redraw_collisions(spark):
     keys = spark.range(0, 60000).withColumnRenamed("id", "k")
-    first = keys.select("k", V.email_draw(F.col("k"), 0, 42, None).alias("e"))
+    first = keys.select("k", V.email_draw("k", 0, 42, None).alias("e"))
     counts = first.groupBy(F.lower("e").alias("le")).count()
     got = V.unique_emails(keys, "k", 42)
     assert got.count() == 60000
@@ -229,17 +230,14 @@ def test_serve_writes_one_file_per_success_and_reruns_replace(spark, odd):
     root = new_folder(spark, "t-serve")
     status = service.serve(spark, reqs, docs, f"{root}/files", f"{root}/status")
     ok = {r.event_id: r for r in status.filter("status_code = 200").collect()}
-    written = {}
-    for f in files(f"{root}/files"):
-        eid = int(os.path.basename(os.path.dirname(f)).split("=")[1])
-        written.setdefault(eid, []).append(f)
-    assert set(written) == set(ok)
-    assert all(len(v) == 1 for v in written.values())
-    for eid, (f,) in written.items():
-        text = open(f, encoding="utf-8", newline="").read()
-        fmt = ok[eid].output_format
-        parsed = exports.parse_file(fmt, text)
-        assert parsed[0][3] is None, (eid, fmt, parsed[0])
+    listed = {r.event_id: r for r in service.manifest(spark, status, f"{root}/files").collect()}
+    assert set(listed) == set(ok) and all(r.file_rows == r.reported_rows == ok[e].rows_written for e, r in listed.items())
+    found = [os.path.join(d, f) for d, _, fs in os.walk(f"{root}/files".removeprefix("file:")) for f in fs if not f.endswith(".crc")]
+    assert len(found) == len(ok) and {os.path.basename(f) for f in found} == {r.file_name for r in listed.values()}
+    for eid, r in listed.items():
+        path = os.path.join(destination(r.folder, f"{root}/files").removeprefix("file:"), r.file_name)
+        parsed = exports.parse_file(ok[eid].output_format, open(path, encoding="utf-8", newline="").read())
+        assert parsed[0][3] is None, (eid, parsed[0])
         assert max(p[0] or 0 for p in parsed) == ok[eid].rows_written
     service.serve(spark, reqs, docs, f"{root}/files", f"{root}/status2")
-    assert len(files(f"{root}/files")) == len(written)
+    assert service.file_rows(spark, f"{root}/files").count() == len(ok)

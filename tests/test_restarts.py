@@ -74,7 +74,7 @@ def test_second_resume_has_nothing_left(spark):
 
 
 def test_emails_stay_unique_when_few_can_be_drawn(spark, monkeypatch):
-    monkeypatch.setattr(vocabulary, "email_draw", lambda key, r, seed, locale: F.concat(F.lit("Ann"), key % 3, F.lit("@example.com")))
+    monkeypatch.setattr(vocabulary, "email_draw", lambda key, r, seed, locale: F.concat(F.lit("Ann"), F.col(key) % 3, F.lit("@example.com")))
     got = vocabulary.unique_emails(spark.range(500), "id")
     assert got.select(F.lower("email")).distinct().count() == got.select("id").distinct().count() == 500
     assert vocabulary.unique_emails(spark.range(0), "id").count() == 0
