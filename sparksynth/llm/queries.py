@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparksynth.llm import html_text, mixing, near_duplicates, packing, quality, secrets, top_k, urls, warc
+from sparksynth.llm import html_text, mixing, near_duplicates, packing, phrases, quality, secrets, sharding, top_k, urls, warc
 from sparksynth.llm.tables import words
 from sparksynth.session import new_folder, table
 
@@ -81,3 +81,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best matches among all vectors for every 20th id."""
     vectors = table(spark, data_dir, "embeddings").select("vec_id", top_k.whole_parts(F.col("embedding")).alias("terms"))
     return top_k.top_k(vectors, F.col("vec_id") % 20 == 0)
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document, of 40 with equal bytes, words and rows, and its place there."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", (F.octet_length(text) + 16).cast("long").alias("size"),
+                                                      F.crc32(text).alias("text_crc32"))
+    out = sharding.balanced_shards(docs, F.col("text"), 40, ["doc_id", "size", "text_crc32"])
+    return out.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+                      F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most belong together."""
+    return phrases.collocations(table(spark, data_dir, "documents").select("lang", "text"))
