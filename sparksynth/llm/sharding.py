@@ -15,7 +15,7 @@ GROUPS_AT_ONCE = 50_000
 #: No piece of a group takes more than this part of a shard's room in one task, so that copies of one text can be evened out.
 LARGEST_PIECE = 1 / 16
 #: What a fair share of bytes, words and rows counts: where texts make it impossible to level all three, bytes come first.
-WEIGHTS = np.array([16.0, 1.0, 1.0])
+WEIGHTS = np.array([64.0, 1.0, 1.0])
 PIECE = ["_group", "_piece"]
 
 
