@@ -16,7 +16,7 @@ from sparksynth.session import kept
 LONGEST = 5
 LEAST = 100
 #: Distinct phrases that a task counts before it hands them on, and suffixes that one group of prefixes may have.
-COUNTED_AT_ONCE, GROUP_SUFFIXES = 500_000, 200_000
+COUNTED_AT_ONCE, GROUP_SUFFIXES = 200_000, 200_000
 #: The set of frequent pairs that tasks look up takes this many bits, however many pairs there are.
 PAIR_BITS = 2**26
 BITMAP_BITS = 2**15  # of Spark's bitmap functions
@@ -35,9 +35,10 @@ def pieces(text: str | None) -> Iterator[list[str]]:
 
 def _counted(phrases: Callable[[str, list[str]], Iterator[str]]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """A pass over texts that counts what ``phrases`` finds in the words of each piece."""
-    def handed_on(counts: dict[str, Counter]) -> pd.DataFrame:
-        rows = [(lang, phrase, f) for lang, own in counts.items() for phrase, f in own.items()]
-        return pd.DataFrame(rows, columns=["lang", "phrase", "f"])
+    def handed_on(counts: dict[str, Counter]) -> Iterator[pd.DataFrame]:
+        for lang, own in counts.items():
+            yield pd.DataFrame({"lang": lang, "phrase": list(own), "f": list(own.values())})
+        counts.clear()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, Counter] = {}
@@ -46,10 +47,9 @@ def _counted(phrases: Callable[[str, list[str]], Iterator[str]]) -> Callable[[It
                 own = counts.setdefault(lang, Counter())
                 for found in pieces(text):
                     own.update(phrases(lang, found))
-                if len(own) > COUNTED_AT_ONCE:
-                    yield handed_on(counts)
-                    counts = {}
-        yield handed_on(counts)
+                if sum(map(len, counts.values())) > COUNTED_AT_ONCE:
+                    yield from handed_on(counts)
+        yield from handed_on(counts)
 
     return count
 
