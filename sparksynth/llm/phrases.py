@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from zlib import crc32
 
+import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,41 +15,61 @@ from sparksynth.session import kept
 
 LONGEST = 5
 LEAST = 100
-#: Distinct phrases that a task counts before it hands them on, and suffixes that one group of prefixes may have.
-COUNTED_AT_ONCE, GROUP_SUFFIXES = 200_000, 200_000
+#: Words that a task holds before it hands their counts on, counts that it hands on at a time, and suffixes that one group of
+#: prefixes may have.
+WORDS_AT_ONCE, COUNTS_AT_ONCE, GROUP_SUFFIXES = 1_000_000, 100_000, 200_000
 #: The set of frequent pairs that tasks look up takes this many bits, however many pairs there are.
 PAIR_BITS = 2**26
 BITMAP_BITS = 2**15  # of Spark's bitmap functions
 
-BREAK, WORD = re.compile(r"[.,;:!?\x0A-\x0D]"), re.compile(r"[^\x20\x09]+")
-LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+#: A-Z in lower case, a space for a tab, and a line feed for the punctuation marks and line ends between pieces. It works on
+#: UTF-8, in which other characters have none of these bytes.
+CLEAN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
 COUNTS = "lang string, phrase string, f long"
 
 
-def pieces(text: str | None) -> Iterator[list[str]]:
-    """The words of each part of a text between punctuation marks and line ends, A-Z in lower case."""
-    for piece in BREAK.split((text or "").translate(LOWER)):
-        if found := WORD.findall(piece):
-            yield found
+class Vocabulary(dict):
+    """Numbers for the words of one ``lang``, from 1 in the order of their coming; 0 is the end of a piece."""
 
+    def __init__(self):
+        super().__init__({"\n": 0})
 
-def _counted(phrases: Callable[[str, list[str]], Iterator[str]]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """A pass over texts that counts what ``phrases`` finds in the words of each piece."""
-    def handed_on(counts: dict[str, Counter]) -> Iterator[pd.DataFrame]:
-        for lang, own in counts.items():
-            yield pd.DataFrame({"lang": lang, "phrase": list(own), "f": list(own.values())})
-        counts.clear()
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+    def numbers(self, text: str | None) -> np.ndarray:
+        """The words of a text, A-Z in lower case, with a 0 after each piece between punctuation marks and line ends."""
+        text = (text or "").encode().translate(CLEAN).decode().replace("\n", " \n ") + " \n"
+        found = [w for w in text.split(" ") if w]
+        return np.fromiter(map(self.__getitem__, found), np.int64, len(found))
+
+
+Found = Iterator[tuple[np.ndarray, np.ndarray]]
+
+
+def _counted(phrases: Callable[[str, np.ndarray, list[str]], Found]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A pass over texts that hands on what ``phrases`` counts in the numbers of many texts: phrases of one length, a row for each
+    with the numbers of its words, and how often each occurs."""
+    def handed_on(langs: dict[str, tuple[Vocabulary, list[np.ndarray]]]) -> Iterator[pd.DataFrame]:
+        for lang, (vocabulary, texts) in langs.items():
+            names = np.array(list(vocabulary), dtype=object)
+            for rows, counts in phrases(lang, np.concatenate(texts), names):
+                for i in range(0, len(rows), COUNTS_AT_ONCE):
+                    found = map(" ".join, zip(*(names[c].tolist() for c in rows[i : i + COUNTS_AT_ONCE].T)))
+                    yield pd.DataFrame({"lang": lang, "phrase": list(found), "f": counts[i : i + COUNTS_AT_ONCE]})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, Counter] = {}
+        langs, size = {}, 0
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
-                own = counts.setdefault(lang, Counter())
-                for found in pieces(text):
-                    own.update(phrases(lang, found))
-                if sum(map(len, counts.values())) > COUNTED_AT_ONCE:
-                    yield from handed_on(counts)
-        yield from handed_on(counts)
+                vocabulary, texts = langs.setdefault(lang, (Vocabulary(), []))
+                texts.append(vocabulary.numbers(text))
+                size += len(texts[-1])
+                if size > WORDS_AT_ONCE:
+                    yield from handed_on(langs)
+                    langs, size = {}, 0
+        yield from handed_on(langs)
 
     return count
 
@@ -58,18 +78,29 @@ def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
 
-def words_and_pairs(_: str, found: list[str]) -> Iterator[str]:
-    yield from found
-    yield from map(" ".join, zip(found, found[1:]))
+def words_and_pairs(_: str, numbers: np.ndarray, names: np.ndarray) -> Found:
+    """Every word, and every pair of words that follow each other in a piece."""
+    counts = np.bincount(numbers)
+    counts[0] = 0
+    yield np.flatnonzero(counts)[:, None], counts[counts > 0]
+    first, second = numbers[:-1], numbers[1:]
+    pairs, counts = np.unique((first << 32 | second)[(first > 0) & (second > 0)], return_counts=True)
+    yield np.stack([pairs >> 32, pairs & 2**32 - 1], axis=1), counts
+
+
+#: A pair's bit is made of its words' check sums, each times a prime, and its lang's.
+FIRST, SECOND = 484_200_713, 327_680_021
 
 
-def pair_bit(lang: str, pair: str) -> int:
-    return xxhash.xxh64_intdigest(f"{lang}\n{pair}".encode(), 42) % PAIR_BITS
+def pair_bits(lang: str, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The bits of pairs, given the check sums of their words."""
+    return (first * FIRST + second * SECOND + crc32(lang.encode())) % PAIR_BITS
 
 
 def _bit() -> Column:
-    """``pair_bit`` of a row: Spark's hash is the same one, but signed."""
-    return F.pmod(F.xxhash64(F.concat_ws("\n", "lang", "phrase")), F.lit(PAIR_BITS)) + 1
+    """``pair_bits`` of a row."""
+    return F.expr(f"""(crc32(substring_index(phrase, ' ', 1)) * {FIRST} + crc32(substring_index(phrase, ' ', -1)) * {SECOND}
+                      + crc32(lang)) % {PAIR_BITS} + 1""")
 
 
 def frequent_pairs(pairs: DataFrame) -> bytes:
@@ -82,27 +113,20 @@ def frequent_pairs(pairs: DataFrame) -> bytes:
     return bytes(out)
 
 
-def suffixes(bitmap: bytes, longest: int) -> Callable[[str, list[str]], Iterator[str]]:
+def suffixes(bitmap: bytes, longest: int) -> Callable[[str, np.ndarray, np.ndarray], Found]:
     """Every suffix of a piece, cut after ``longest`` words or before its first rare pair; those below three words are left out."""
-    known: dict[tuple[str, str], bool] = {}
-
-    def common(lang: str, pair: str) -> bool:
-        if (found := known.get((lang, pair))) is None:
-            if len(known) > COUNTED_AT_ONCE:
-                known.clear()
-            bit = pair_bit(lang, pair)
-            found = known[lang, pair] = bool(bitmap[bit >> 3] >> (bit & 7) & 1)
-        return found
-
-    def cut(lang: str, found: list[str]) -> Iterator[str]:
-        end = 0  # of the run of common pairs that holds the word at i
-        for i in range(len(found) - 2):
-            if end <= i + 1:
-                end = i + 1
-            while end < min(i + longest, len(found)) and common(lang, f"{found[end - 1]} {found[end]}"):
-                end += 1
-            if end - i > 2:
-                yield " ".join(found[i:end])
+    bits = np.frombuffer(bitmap, dtype=np.uint8)
+
+    def cut(lang: str, numbers: np.ndarray, names: np.ndarray) -> Found:
+        sums = np.fromiter((crc32(name.encode()) for name in names), np.int64, len(names))[numbers]
+        bit = pair_bits(lang, sums[:-1], sums[1:])
+        common = (bits[bit >> 3] >> (bit & 7) & 1).astype(bool) & (numbers[:-1] > 0) & (numbers[1:] > 0)
+        length = np.ones(len(numbers), dtype=np.int64)
+        for _ in range(longest - 1):  # one more word each time, where the next suffix has it
+            length[:-1] = np.where(common, 1 + length[1:], 1)
+        for n in range(3, longest + 1):
+            starts = np.flatnonzero(length == n)
+            yield np.unique(numbers[starts[:, None] + np.arange(n)], axis=0, return_counts=True)
 
     return cut
 

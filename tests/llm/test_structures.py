@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -57,7 +58,8 @@ def test_phrases_equal_brute_force(spark):
 def test_pairs_keep_their_bits(spark):
     pairs = [("en", f"größe {i}") for i in range(500)]
     bitmap = phrases.frequent_pairs(spark.createDataFrame(pairs, "lang string, phrase string"))
-    bits = [phrases.pair_bit(*p) for p in pairs]
+    sums = np.array([[crc32(w.encode()) for w in phrase.split()] for _, phrase in pairs])
+    bits = phrases.pair_bits("en", *sums.T).tolist()
     assert all(bitmap[b >> 3] >> (b & 7) & 1 for b in bits) and sum(map(int.bit_count, bitmap)) == len(set(bits))
 
 
