@@ -69,8 +69,8 @@ def null_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- shapes
 
 PHONE_SHAPE = r"^[0-9 +\-.()x]*\z"
-EMAIL_SHAPE = r"^[a-z0-9._]+@[a-z0-9.-]+$"
-URL_SHAPE = r"^https?://[^/ ]+/[^ ]*$"
+EMAIL_SHAPE = r"^[a-z0-9._]+@[a-z0-9.-]+\z"
+URL_SHAPE = r"^https?://[^/ ]+/[^ ]*\z"
 
 
 def real_date(s: Column) -> Column:

@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+# Python's reader takes fields of 131,072 characters only, unless told otherwise.
+csv.field_size_limit(2**31 - 1)
+
 PARSED_SCHEMA = StructType([
     StructField("file_id", LongType()),
     StructField("row_no", IntegerType()),
@@ -33,7 +36,7 @@ class BadFile(ValueError):
 
 
 def parse_csv(text: str) -> Iterator[tuple[int, str, str | None]]:
-    """Cells of a CSV document with a header; empty fields are null."""
+    """Cells of a CSV document with a header; empty fields are null. A blank line is a row where there is one column only."""
     reader = csv.reader(io.StringIO(text, newline=""), strict=True)
     try:
         header = next(reader)
@@ -44,7 +47,9 @@ def parse_csv(text: str) -> Iterator[tuple[int, str, str | None]]:
     row_no = 0
     for rec in reader:
         if not rec:
-            continue
+            if len(header) > 1:
+                continue
+            rec = [""]
         if len(rec) != len(header):
             raise BadFile(f"record has {len(rec)} fields, header has {len(header)}")
         row_no += 1

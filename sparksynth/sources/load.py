@@ -26,11 +26,17 @@ LOG = "file_id long, column_names array<string>, reason string"
 ROWS_AT_ONCE = 10_000
 
 
+def table_column(name: str) -> str:
+    """Where the table keeps a file's column: under its name, or where that is one of the table's keys, under one with a space,
+    which no other column can have."""
+    return f"own {name}" if name in KEYS else name
+
+
 def _unique(names: list[str]) -> list[str]:
     """Column names for the table: lower case, with ``_`` for each space."""
     names = [name.lower().replace(" ", "_") for name in names]
-    if "" in names or len(set(names)) != len(names) or not set(KEYS).isdisjoint(names):
-        raise BadFile("empty, repeated or reserved name")
+    if "" in names or len(set(names)) != len(names):
+        raise BadFile("empty or repeated name")
     return names
 
 
@@ -119,7 +125,7 @@ def load_files(files: DataFrame, folder: str) -> None:
     rows = kept(new.mapInPandas(_read, "file_id long, row_no int, cells map<string,string>, reason string"), "parsed")
     heads = rows.filter("row_no = 0").select("file_id", F.array_sort(F.map_keys("cells")).alias("column_names"), "reason")
     names = sorted(r[0] for r in heads.select(F.explode("column_names")).distinct().collect())
-    wide = rows.filter("row_no > 0").select(*KEYS, *[F.col("cells")[name].alias(name) for name in names])
+    wide = rows.filter("row_no > 0").select(*KEYS, *[F.col("cells")[name].alias(table_column(name)) for name in names])
     wide.write.parquet(f"{folder}/rows/{batch}")
     heads.write.parquet(f"{folder}/log/{batch}")
 

@@ -241,3 +241,12 @@ def test_serve_writes_one_file_per_success_and_reruns_replace(spark, odd):
         assert max(p[0] or 0 for p in parsed) == ok[eid].rows_written
     service.serve(spark, reqs, docs, f"{root}/files", f"{root}/status2")
     assert service.file_rows(spark, f"{root}/files").count() == len(ok)
+
+
+def test_series_of_arrays_in_key_order(spark):
+    rows = spark.range(0, 2300, 1, 7).select((F.col("id") * 3).alias("k"), F.when(F.col("id") % 2 == 0, "é").alias("v"))
+    path = sinks.write_json_series(rows.repartition(5), "k", new_folder(spark, "t-series"), 500)
+    docs = [json.load(open(f, encoding="ascii")) for f in files(path)]
+    assert [len(d) for d in docs] == [500, 500, 500, 500, 300]
+    assert [o for d in docs for o in d] == [{"k": 3 * i, "v": None if i % 2 else "é"} for i in range(2300)]
+    assert not files(sinks.write_json_series(rows.limit(0), "k", new_folder(spark, "t-series"), 500))

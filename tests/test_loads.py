@@ -40,6 +40,19 @@ def test_load_keeps_rows_and_turns_down_bad_files(spark):
         (3, 1, "B", None, None), (10, 1, None, None, None), (10, 2, None, "x", None)}
 
 
+def test_long_fields_blank_lines_and_key_names_load(spark):
+    # Made up: a field of 200,000 characters, a blank line in a file of one column, and columns named like the table's keys.
+    rows = [(1, "csv", "a\r\n" + "x" * 200_000 + "\r\n"), (2, "csv", "a\r\n\r\nb\r\n"), (3, "json", '[{"file_id": "7", "row no": "8"}]')]
+    folder = new_folder(spark, "loads")
+    load.load_files(_files(spark, rows), folder)
+    assert load.load_log(spark, folder).filter("reason IS NOT NULL").isEmpty()
+    got = load.loaded_table(spark, folder)
+    assert sorted((r.file_id, r.row_no, len(r.a or ""), r["own file_id"], r["own row_no"]) for r in got.collect()) == [
+        (1, 1, 200_000, None, None), (2, 1, 0, None, None), (2, 2, 1, None, None), (3, 1, 0, "7", "8")]
+    read = cells.parse_files(_files(spark, rows))
+    assert {(r.file_id, r.row_no) for r in cells.cells(read).collect()} == {(r.file_id, r.row_no) for r in got.collect()}
+
+
 def test_load_in_batches_gives_the_same(spark):
     once, parts = new_folder(spark, "loads"), new_folder(spark, "loads")
     load.load_files(_files(spark, FILES), once)
