@@ -17,7 +17,7 @@ LONGEST = 5
 LEAST = 100
 #: Words that a task holds before it hands their counts on, counts that it hands on at a time, and suffixes that one group of
 #: prefixes may have.
-WORDS_AT_ONCE, COUNTS_AT_ONCE, GROUP_SUFFIXES = 1_000_000, 100_000, 200_000
+WORDS_AT_ONCE, COUNTS_AT_ONCE, GROUP_SUFFIXES = 500_000, 100_000, 200_000
 #: The set of frequent pairs that tasks look up takes this many bits, however many pairs there are.
 PAIR_BITS = 2**26
 BITMAP_BITS = 2**15  # of Spark's bitmap functions
@@ -126,7 +126,9 @@ def suffixes(bitmap: bytes, longest: int) -> Callable[[str, np.ndarray, np.ndarr
             length[:-1] = np.where(common, 1 + length[1:], 1)
         for n in range(3, longest + 1):
             starts = np.flatnonzero(length == n)
-            yield np.unique(numbers[starts[:, None] + np.arange(n)], axis=0, return_counts=True)
+            for i in range(0, len(starts), COUNTS_AT_ONCE):
+                rows = numbers[starts[i : i + COUNTS_AT_ONCE, None] + np.arange(n)].astype(np.int32)
+                yield np.unique(rows, axis=0, return_counts=True)
 
     return cut
 
