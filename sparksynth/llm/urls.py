@@ -24,29 +24,37 @@ STRICT = tuple("""
 """.split())
 #: Several different ones together reject it; alone they also occur in harmless addresses. Forms joined by / count as one.
 SOFT = tuple("""
-    adult/adults sex/sexe/sexo sexy/sexiest erotic/erotica/erotik/erotisch/erotique/erotiques/erotico/eroticos/eroticas
-    nude/nudes/naked/nackt/nackte/nue/nues/desnuda/desnudas hot/hottest/heiss/heisse/chaude/chaudes/caliente/calientes
-    hottie/hotties girl/girls/chicas babe/babes amateur/amateurs/amateure mature/matures/reife horny/geil/geile/cachondas
-    cam/cams/webcam/webcams stripper/strippers/striptease fetish/fetishes/fetisch bdsm/bondage anal orgasm/orgasms
-    orgy/orgies/orgie swinger/swingers/libertin/libertine/libertines escort hookup/hookups affair/affairs/seitensprung
-    dating flirt/flirten single/singles rencontre/rencontres citas pussy/pussies/chatte tits/titties uncensored/unzensiert
-    casino/casinos/kasino/kasinos poker slot/slots/spielautomat/spielautomaten roulette blackjack baccarat bingo
-    jackpot/jackpots lotto/lottery/lotteries/lotterie/loterie/loteria spin/spins odds tipster/tipsters
+    sex/sexe/sexo sexy/sexiest erotic/erotica/erotik/erotisch/erotique/erotiques/erotico/eroticos/eroticas
+    nude/nudes/naked/nackt/nackte/nue/nues/desnuda/desnudas hottie/hotties babe/babes horny/geil/geile/cachondas
+    stripper/strippers/striptease fetish/fetishes/fetisch bdsm/bondage anal orgasm/orgasms orgy/orgies/orgie
+    swinger/swingers/libertin/libertine/libertines escort hookup/hookups dating flirt/flirten pussy/pussies/chatte tits/titties
+    uncensored/unzensiert casino/casinos/kasino/kasinos poker roulette blackjack baccarat bingo jackpot/jackpots
+    lotto/lottery/lotteries/lotterie/loterie/loteria tipster/tipsters
     bet/bets/betting/bettor/wager/wagers/wagering/wette/wetten/parier/apuesta/apuestas/apostar
     gamble/gambler/gamblers/gambling/gluecksspiel/gluecksspiele bookie/bookies/bookmaker/bookmakers/sportsbook/sportsbooks
-    win/wins/winner/winners/winning/gewinn/gewinne/gewinnen/gagner/gagnant/gagnants/ganar/ganador bonus/bonuses/boni/bono/bonos
-    pill/pills/pille/pillen/pilule/pilules/pastilla/pastillas pharmacy/pharmacies/apotheke/pharmacie/farmacia meds rezeptfrei
+    pill/pills/pille/pillen/pilule/pilules/pastilla/pastillas meds rezeptfrei
     xanax/tramadol/oxycontin/vicodin/sildenafil/tadalafil/phentermine steroid/steroids/steroide penis/potenz enlargement
-    cheap/cheapest/billig/billige/barato/baratos/barata/baratas replica/replicas/replika/replikas/replique/repliques
-    fake/fakes/counterfeit/knockoff/knockoffs rolex/vuitton/gucci
-    loan/loans/kredit/kredite/pret/prets/prestamo/prestamos payday instant/sofort schufafrei cash/bargeld/dinero
-    crack/cracks/cracked torrent/torrents pirated/piratebay serial/serials activator leaked/leaks
-    free/gratis/gratuit/gratuits/gratuite/gratuites/kostenlos/kostenlose download/downloads/telecharger/descargar
+    replica/replicas/replika/replikas/replique/repliques rolex/vuitton/gucci payday schufafrei crack/cracks/cracked
+    torrent/torrents pirated/piratebay
+""".split())
+#: Soft terms that most often occur in harmless addresses, also together. They weigh less.
+EVERYDAY = tuple("""
+    adult/adults hot/hottest/heiss/heisse/chaude/chaudes/caliente/calientes girl/girls/chicas amateur/amateurs/amateure
+    mature/matures/reife cam/cams/webcam/webcams affair/affairs/seitensprung single/singles rencontre/rencontres citas
+    slot/slots/spielautomat/spielautomaten spin/spins odds
+    win/wins/winner/winners/winning/gewinn/gewinne/gewinnen/gagner/gagnant/gagnants/ganar/ganador bonus/bonuses/boni/bono/bonos
+    cheap/cheapest/billig/billige/barato/baratos/barata/baratas fake/fakes/counterfeit/knockoff/knockoffs
+    loan/loans/kredit/kredite/pret/prets/prestamo/prestamos instant/sofort cash/bargeld/dinero serial/serials activator
+    leaked/leaks free/gratis/gratuit/gratuits/gratuite/gratuites/kostenlos/kostenlose download/downloads/telecharger/descargar
 """.split())
 #: What names made of several words are padded with. These let the others be seen and don't count.
 PADDING = tuple("online live best top real super mega world club zone hub shop store site web video videos movie movies tube game games "
-                "sport sports chat my the for now today".split())
-LEAST_SOFT = 2
+                "sport sports chat my the for now today "
+                "pharmacy pharmacies apotheke pharmacie farmacia".split())
+#: An address is rejected from this weight on: by two soft terms, by one and an everyday one, or by four everyday ones.
+LEAST_WEIGHT = 4
+SOFT_WEIGHT = 3
+EVERYDAY_WEIGHT = 1
 
 
 def host(url: Column) -> Column:
@@ -72,9 +80,9 @@ def listed(url_host: Column, url_path: Column, rules: dict[str, str]) -> Column:
 
 
 @lru_cache(4)
-def _terms(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Automaton:
+def _terms(strict: tuple[str, ...], soft: tuple[str, ...], everyday: tuple[str, ...]) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    for kind, terms in ((None, PADDING), (1, soft), (0, strict)):
+    for kind, terms in ((None, PADDING), (2, everyday), (1, soft), (0, strict)):
         for term in terms:
             for form in term.split("/"):
                 found.add_word(form, (form, term, kind))
@@ -82,12 +90,13 @@ def _terms(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Automa
     return found
 
 
-def count_terms(url: str | None, strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT) -> tuple[int, int]:
-    """How many different strict and soft terms a URL has, as words of their own or in words made up of terms alone:
-    ``freebets`` has two, ``essex`` none."""
-    text, hits = (url or "").lower(), (set(), set())
+def count_terms(url: str | None, strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT,
+                everyday: tuple[str, ...] = EVERYDAY) -> tuple[int, int, int]:
+    """How many different strict and soft terms a URL has, everyday ones included, and the weight of the soft ones. Terms
+    count as words of their own or in words made up of terms alone: ``freebets`` has two, ``essex`` none."""
+    text, hits = (url or "").lower(), (set(), set(), set())
     reached: dict[int, tuple] = {}  # the terms that fill a word from its start up to here
-    for end, (form, term, kind) in _terms(strict, soft).iter(text):
+    for end, (form, term, kind) in _terms(strict, soft, everyday).iter(text):
         start = end - len(form) + 1
         before = () if not text[start - 1 : start].isalpha() else reached.get(start)
         if before is None or end + 1 in reached:  # the longest last word comes first
@@ -97,18 +106,18 @@ def count_terms(url: str | None, strict: tuple[str, ...] = STRICT, soft: tuple[s
             for found, of in reached[end + 1]:
                 if of is not None:
                     hits[of].add(found)
-    return len(hits[0]), len(hits[1])
+    return len(hits[0]), len(hits[1]) + len(hits[2]), SOFT_WEIGHT * len(hits[1]) + EVERYDAY_WEIGHT * len(hits[2])
 
 
-def term_counts(url: Column, strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT) -> Column:
-    """A struct of ``strict`` and ``soft``, the different terms found in each URL; a null URL has none."""
-    return F.pandas_udf(lambda urls: pd.DataFrame([count_terms(u, strict, soft) for u in urls], columns=["strict", "soft"]),
-                        "strict int, soft int")(url)
+def term_counts(url: Column, strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT, everyday: tuple[str, ...] = EVERYDAY) -> Column:
+    """A struct of ``strict`` and ``soft``, the different terms found in each URL, and the soft ones' ``weight``; a null URL has none."""
+    return F.pandas_udf(lambda urls: pd.DataFrame([count_terms(u, strict, soft, everyday) for u in urls], columns=["strict", "soft", "weight"]),
+                        "strict int, soft int, weight int")(url)
 
 
-def verdict(rule: Column, terms: Column, rules: dict[str, str], least_soft: int = LEAST_SOFT) -> Column:
-    """``allow`` or ``block``: the fitting rule's verdict, or else ``block`` for one strict or several soft terms."""
+def verdict(rule: Column, terms: Column, rules: dict[str, str], least_weight: int = LEAST_WEIGHT) -> Column:
+    """``allow`` or ``block``: the fitting rule's verdict, or else ``block`` for one strict term or several soft ones of enough weight."""
     by_rule = F.lit(None).cast("string")
     for name, says in rules.items():
         by_rule = F.when(rule == name, says).otherwise(by_rule)
-    return F.coalesce(by_rule, F.when((terms["strict"] > 0) | (terms["soft"] >= least_soft), "block").otherwise("allow"))
+    return F.coalesce(by_rule, F.when((terms["strict"] > 0) | (terms["weight"] >= least_weight), "block").otherwise("allow"))
