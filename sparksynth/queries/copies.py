@@ -18,22 +18,16 @@ def other_key(key: Column, seed: int, kind: str) -> Column:
     A Feistel network turns the key into a number, one bit of that is flipped, and the network is run backwards. So no two
     keys meet, none stays as it is, and each key's other key is found without a look at the rest of the table.
     """
-    def mixed(i: int):
-        salt = F.lit(f"{kind} {seed} {i}")
-        return lambda s: F.struct(s["b"].alias("a"), s["a"].bitwiseXOR(F.xxhash64(s["b"], salt).bitwiseAND(F.lit(HALF))).alias("b"))
-
-    def network(halves: Column, rounds: range) -> Column:
-        # An array of one struct: transform computes each round once, however often the next one reads it.
+    def network(a: Column, b: Column, rounds: range) -> tuple[Column, Column]:
+        # Plain expressions: Spark compiles them and computes each repeated part once. Null stays null in all of them.
         for i in rounds:
-            halves = F.transform(halves, mixed(i))
-        return halves
+            a, b = b, a.bitwiseXOR(F.xxhash64(b, F.lit(f"{kind} {seed} {i}")).bitwiseAND(F.lit(HALF)))
+        return a, b
 
-    start = F.array(F.struct(F.shiftrightunsigned(key, 32).alias("a"), key.bitwiseAND(F.lit(HALF)).alias("b")))
-    there = network(start, range(ROUNDS))
+    a, b = network(F.shiftrightunsigned(key, 32), key.bitwiseAND(F.lit(HALF)), range(ROUNDS))
     # Backwards, the halves change places.
-    turned = F.transform(there, lambda s: F.struct(s["b"].alias("a"), s["a"].bitwiseXOR(F.lit(1)).alias("b")))
-    back = network(turned, range(ROUNDS - 1, -1, -1))[0]
-    return F.when(key.isNotNull(), F.shiftleft(back["b"], 32).bitwiseOR(back["a"]))
+    a, b = network(b, a.bitwiseXOR(F.lit(1)), range(ROUNDS - 1, -1, -1))
+    return F.shiftleft(b, 32).bitwiseOR(a)
 
 
 def copy_tables(spark: SparkSession, data_dir: str, folder: str, seed: int = 42) -> None:
