@@ -1,11 +1,15 @@
 """Which generator made a column: naive Bayes over the patterns of all its cells together, as joins and sums.
 
 A column's score for a generator is the sum of its cells' scores, so the cells' patterns are counted per column first and
-only the counts meet the model.
+only the counts meet the model. Tasks count the patterns of many cells at a time, so that no row is made for each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,24 +19,70 @@ SMOOTHING = 0.1
 MARK_WEIGHT = 4
 
 
-def patterns(value: Column) -> Column:
-    """The runs of three characters of a trimmed value and of its form, its length, words and form, and one empty pattern.
+#: Counts that a task holds before it hands them on.
+HELD_COUNTS = 500_000
+
+
+def _texts(value: Column) -> dict[str, Column]:
+    """A trimmed value in small letters, its form, and its marks: length, words, and form with each run of signs as one.
 
     In the form, capitals are U, small letters L and digits D, which don't occur in the lower-cased value.
     """
     value, form = F.trim(value), F.trim(value)
     for kind, sign in ((r"\p{Lu}", "U"), (r"\p{Ll}", "L"), (r"\p{N}", "D")):
         form = F.regexp_replace(form, kind, sign)
-    threes = [F.regexp_extract_all(F.concat(F.lit("^"), x, F.lit("$")), F.lit("(?s)(?=(...))"), F.lit(1)) for x in (F.lower(value), form)]
-    marks = F.array(F.concat(F.lit("length "), F.least(F.length(value), F.lit(40))),
-                    F.concat(F.lit("words "), F.least(F.size(F.split(value, " ")), F.lit(12))),
-                    F.concat(F.lit("form "), F.regexp_replace(form, r"(.)\1+", "$1+")))
-    return F.concat(*threes, *[marks] * MARK_WEIGHT, F.array(F.lit("")))
+    return {"lower": F.concat(F.lit("^"), F.lower(value), F.lit("$")), "form": F.concat(F.lit("^"), form, F.lit("$")),
+            "length": F.concat(F.lit("length "), F.least(F.length(value), F.lit(40))),
+            "words": F.concat(F.lit("words "), F.least(F.size(F.split(value, " ")), F.lit(12))),
+            "runs": F.concat(F.lit("form "), F.regexp_replace(form, r"(.)\1+", "$1+"))}
+
+
+def _pairs(keys: np.ndarray, found: np.ndarray, names) -> pd.DataFrame:
+    """How often each of ``found`` came with each of ``keys``; ``names`` makes patterns of different ones."""
+    places, different = pd.factorize(found)
+    pairs, each = pd.factorize(keys * max(len(different), 1) + places)
+    return pd.DataFrame({"key": each // max(len(different), 1), "pattern": np.asarray(names(different), object)[each % max(len(different), 1)],
+                         "n": np.bincount(pairs, minlength=len(each))})
+
+
+def _threes(keys: np.ndarray, texts: pd.Series) -> pd.DataFrame:
+    """How often each run of three characters stands in the texts of each key."""
+    sizes = texts.str.len().to_numpy(np.int64)
+    signs = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64)
+    text = np.repeat(np.arange(len(texts)), sizes)
+    first = np.flatnonzero(text[:-2] == text[2:])
+    runs = signs[first] << 42 | signs[first + 1] << 21 | signs[first + 2]
+    name = lambda runs: [chr(r >> 42) + chr(r >> 21 & 0x1FFFFF) + chr(r & 0x1FFFFF) for r in runs.tolist()]
+    return _pairs(keys[text[first]], runs, name)
+
+
+def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The patterns of all values in ``batches`` by key: runs of three characters, marks, and one empty pattern for each value."""
+    held, size = [], 0
+    total = lambda: pd.concat(held).groupby(["key", "pattern"], as_index=False, sort=False)["n"].sum()
+    for batch in batches:
+        places, keys = pd.factorize(batch["key"])
+        found = [_threes(places, batch[c]) for c in ("lower", "form")]
+        found += [_pairs(places, batch[c].to_numpy(object), lambda x: x).assign(n=lambda x: x["n"] * MARK_WEIGHT) for c in ("length", "words", "runs")]
+        found.append(_pairs(places, np.zeros(len(batch), np.int64), lambda x: [""] * len(x)))
+        counts = pd.concat(found)
+        held.append(counts.assign(key=np.asarray(keys)[counts["key"]]))
+        size += len(counts)
+        if size > HELD_COUNTS:
+            held = [total()]
+            size = len(held[0])
+            if size > HELD_COUNTS // 2:
+                yield held[0]
+                held, size = [], 0
+    if held:
+        yield total()
 
 
 def _counts(cells: DataFrame, key: str, value: str) -> DataFrame:
     found = cells.filter(F.col(key).isNotNull() & F.col(value).isNotNull())
-    return found.select(key, F.explode(patterns(F.col(value))).alias("pattern")).groupBy(key, "pattern").agg(F.count("*").alias("n"))
+    texts = found.select(F.col(key).alias("key"), *[text.alias(name) for name, text in _texts(F.col(value)).items()])
+    counts = texts.mapInPandas(_counted, f"key {texts.schema['key'].dataType.simpleString()}, pattern string, n long")
+    return counts.groupBy(F.col("key").alias(key), "pattern").agg(F.sum("n").alias("n"))
 
 
 def learn(labelled: DataFrame, value: str = "value", method: str = "method") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from sparksynth.operators import classify
+from sparksynth.operators import classify, columns
 from sparksynth.queries import inference as I
 
 EXPECTED = {"full_name": "name", "mailing_address": "address", "phone": "phone_number",
@@ -47,3 +47,12 @@ def test_spec_inference_accuracy(spark, sf01):
     assert sum(r.correct for r in rows) >= 0.85 * sum(r.columns_judged for r in rows)
     known = spark.read.parquet(f"{sf01}/known_columns.parquet").filter("method is not null and exists(cells, c -> c is not null)")
     assert sum(r.columns_judged for r in rows) == known.count()
+
+
+def test_patterns_are_counted_without_a_row_for_each(spark):
+    cells = spark.createDataFrame([("a", " Ab1 "), ("a", "Ab1"), ("b", ""), ("b", None), (None, "x")], "k string, v string")
+    counts = columns._counts(cells, "k", "v")
+    assert "Generate" not in counts._jdf.queryExecution().executedPlan().toString()
+    got = {(r.k, r.pattern): r.n for r in counts.collect()}
+    assert got == {("a", p): 2 for p in ("^ab", "ab1", "b1$", "^UL", "ULD", "LD$", "")} | {
+        ("a", p): 8 for p in ("length 3", "words 1", "form ULD")} | {("b", ""): 1} | {("b", p): 4 for p in ("length 0", "words 1", "form ")}
