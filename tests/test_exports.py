@@ -250,3 +250,13 @@ def test_series_of_arrays_in_key_order(spark):
     assert [len(d) for d in docs] == [500, 500, 500, 500, 300]
     assert [o for d in docs for o in d] == [{"k": 3 * i, "v": None if i % 2 else "é"} for i in range(2300)]
     assert not files(sinks.write_json_series(rows.limit(0), "k", new_folder(spark, "t-series"), 500))
+
+
+def test_series_keeps_rows_whose_keys_repeat_or_are_null(spark):
+    rows = spark.range(0, 100, 1, 7).selectExpr("IF(id < 3, NULL, id div 2) AS k", "id AS v")
+    path = sinks.write_json_series(rows, "k", new_folder(spark, "series"), 30).removeprefix("file:")
+    files = [json.load(open(f"{path}/{f}")) for f in sorted(os.listdir(path)) if f.startswith("part-")]
+    assert [len(f) for f in files] == [30, 30, 30, 10]
+    found = [r for f in files for r in f]
+    assert sorted(r["v"] for r in found) == [*range(100)]
+    assert [r["k"] for r in found] == [None] * 3 + [n // 2 for n in range(3, 100)]
