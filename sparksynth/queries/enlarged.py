@@ -11,6 +11,10 @@ from sparksynth.session import kept, new_folder, table
 
 #: Amounts change by up to this share.
 NOISE = 0.02
+#: So many marks of rows fit into every task's memory.
+FEW_MARKS = 1_000_000
+#: How the new tables are written: they are large, and their numbers have few digits, which this packs well.
+PACKED = {"compression": "zstd"}
 
 
 def _between(*parts: Column | str | int) -> Column:
@@ -20,14 +24,22 @@ def _between(*parts: Column | str | int) -> Column:
 
 def _unlike(draw, originals: DataFrame, on: list[str], name: str) -> DataFrame:
     """The rows of ``draw(None, 0)``; those that equal a row of ``originals`` in the columns ``on`` are drawn again, by
-    ``draw(rows, attempt)``, until none does."""
-    taken = originals.select(*on).distinct().withColumn("_taken", F.lit(True))
+    ``draw(rows, attempt)``, until none does.
+
+    Only 64-bit marks of the columns ``on`` are shuffled to find such rows, which are few; all others are left where they are.
+    Null equals nothing.
+    """
+    # A mark is never null: Spark would filter such rows first, and repeat all that makes the columns ``on`` for that.
+    marked = lambda rows: rows.withColumn("_mark", F.xxhash64(*on))
+    taken = marked(originals.dropna(subset=on)).select("_mark")
     rows, done, attempt = None, None, 0
     while attempt == 0 or not rows.isEmpty():
-        drawn = kept(draw(rows, attempt).join(taken, on, "left"), name)
-        new = drawn.filter("_taken is null").drop("_taken")
+        drawn = marked(draw(rows, attempt))
+        both = kept(taken.join(drawn.select("_mark"), "_mark", "semi").distinct(), f"{name}-taken")
+        both = F.broadcast(both) if both.count() <= FEW_MARKS else both
+        new = drawn.join(both, "_mark", "anti").drop("_mark")
         done = new if done is None else done.unionByName(new)
-        rows, attempt = drawn.filter("_taken").drop("_taken"), attempt + 1
+        rows, attempt = kept(drawn.join(both, "_mark", "semi").drop("_mark"), name), attempt + 1
     return done
 
 
@@ -53,9 +65,10 @@ def enlarge_tables(spark: SparkSession, data_dir: str, folder: str, factor: int
         rows = with_generated((new_people if rows is None else rows).withColumn("_key", F.col("c_custkey").bitwiseAND(F.lit(2**53 - 1))),
                               "_key", [("_name", "name")], None, seed + attempt)
         name = F.concat("_name", F.lit(" "), F.lower(F.hex("c_custkey")))
-        return rows.withColumn("c_name", F.when(F.col("c_name").isNotNull(), name)).drop("_name", "_key")
+        # Written first: names are long expressions, which Spark would otherwise copy into every step that compares them.
+        return kept(rows.withColumn("c_name", F.when(F.col("c_name").isNotNull(), name)).drop("_name", "_key"), "drawn")
 
-    _unlike(named, people, ["c_name"], "names").select(*people.columns).write.parquet(f"{folder}/customer.parquet")
+    _unlike(named, people, ["c_name"], "names").select(*people.columns).write.options(**PACKED).parquet(f"{folder}/customer.parquet")
 
     orders = table(spark, data_dir, "orders")
     new_orders = orders.select("*", copies, F.col("o_totalprice").alias("_price")).withColumns(
@@ -66,12 +79,12 @@ def enlarge_tables(spark: SparkSession, data_dir: str, folder: str, factor: int
         price = F.col("_price") * noise(F.col("o_orderkey"), *[attempt] * bool(attempt)) + attempt * _between(F.col("o_orderkey"), attempt, "more")
         return (new_orders if rows is None else rows).withColumn("o_totalprice", F.round(price, 2))
 
-    _unlike(priced, orders, ["o_orderdate", "o_totalprice"], "prices").select(*orders.columns).write.parquet(f"{folder}/orders.parquet")
+    _unlike(priced, orders, ["o_orderdate", "o_totalprice"], "prices").select(*orders.columns).write.options(**PACKED).parquet(f"{folder}/orders.parquet")
 
     lines = table(spark, data_dir, "lineitem")
     lines.select("*", copies).withColumn("l_orderkey", new_key("l_orderkey", "order")).withColumn(
-        "l_extendedprice", F.round(F.col("l_extendedprice") * noise(F.col("l_orderkey")), 2)).select(*lines.columns).write.parquet(
-        f"{folder}/lineitem.parquet")
+        "l_extendedprice", F.round(F.col("l_extendedprice") * noise(F.col("l_orderkey")), 2)).select(*lines.columns).write.options(
+        **PACKED).parquet(f"{folder}/lineitem.parquet")
 
 
 def order_figures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from itertools import combinations
 
 import pandas as pd
 
+from sparksynth.queries import enlarged
 from sparksynth.queries.enlarged import enlarge_tables, order_figures, synthetic_database
-from sparksynth.session import new_folder, table
+from sparksynth.session import kept, new_folder, table
 
 TABLES = ("customer", "orders", "lineitem")
 
@@ -60,3 +61,26 @@ def test_prices_that_stay_are_drawn_again(spark):
         [("False", "X", 2), ("False", "None", 0), ("True", "None", 0)] * 2)
     assert all(r.o_totalprice != 0 for r in rows)
     assert sum(r.c_name is None for r in table(spark, folder, "customer").collect()) == 2
+
+
+def test_only_orders_that_are_drawn_again_are_stored_twice(spark, monkeypatch):
+    stored = []
+
+    def counted(df, name):
+        rows = kept(df, name)
+        stored.append((name, rows.count()))
+        return rows
+
+    monkeypatch.setattr(enlarged, "kept", counted)
+    source, folder = new_folder(spark, "free"), new_folder(spark, "free")
+    day = dt.datetime(2026, 1, 1)
+    # Made up for the test: 200 orders with prices of their own, and one that costs nothing.
+    spark.createDataFrame([(1, "A", 1, 5.0, "X")], "c_custkey long, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string"
+                          ).write.parquet(f"{source}/customer.parquet")
+    spark.createDataFrame([(i, 1, "O", i * 100_000.0, day, "LOW") for i in range(201)],
+                          "o_orderkey long, o_custkey long, o_orderstatus string, o_totalprice double, o_orderdate timestamp_ntz, o_orderpriority string"
+                          ).write.parquet(f"{source}/orders.parquet")
+    spark.createDataFrame([(1, 5.0)], "l_orderkey long, l_extendedprice double").write.parquet(f"{source}/lineitem.parquet")
+    enlarge_tables(spark, source, folder, 2)
+    assert table(spark, folder, "orders").count() == 402
+    assert [n for name, n in stored if name == "prices"] == [2, 0]
