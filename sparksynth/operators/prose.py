@@ -102,10 +102,12 @@ def new_prose(docs: DataFrame, seed: int = 42, group_words: int = GROUP_WORDS) -
     docs = docs.join(parts, "tongue").withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), "parts"))
 
     # What words lead on from where: needed only for languages of several groups.
-    words = F.split(F.trim(F.translate("text", "\t\r\n", "   ")), " +")
-    several = docs.filter("parts > 1").select("tongue", "part", words.alias("words")).filter("words[0] <> ''")
-    ends = several.select("tongue", "part", F.element_at("words", -1).alias("at")).distinct()
-    followed = several.select("tongue", "part", F.explode(F.slice("words", 1, F.size("words") - 1)).alias("at"))
+    # Texts are cleaned by plain replacements and split at single spaces, once each: translate() and regular expressions look at every sign.
+    clean = F.expr(r"trim(replace(replace(replace(text, '\t', ' '), '\r', ' '), '\n', ' '))")
+    several = docs.filter("parts > 1").select("tongue", "part", clean.alias("text")).filter("text <> ''")
+    several = several.withColumn("at", F.substring_index("text", " ", -1))
+    ends = several.select("tongue", "part", "at").distinct()
+    followed = several.select("tongue", "part", F.explode(F.split(F.expr("left(text, length(text) - length(at))"), " ")).alias("at")).filter("at <> ''")
     followed = kept(followed.groupBy("tongue", "part", "at").count().join(ends.select("tongue", "at").distinct(), ["tongue", "at"], "semi"), "followed")
     doors = kept(ends.join(followed, ["tongue", "part", "at"], "anti").join(followed, ["tongue", "at"], "semi").select(
         F.lit(None).cast("long").alias("doc_id"), "tongue", "part", F.lit(None).cast("long").alias("home"),

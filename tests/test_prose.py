@@ -74,3 +74,16 @@ def test_texts_move_to_groups_that_know_a_follower(spark, monkeypatch):
 
 def test_no_documents(spark):
     assert new_prose(spark.createDataFrame([], "doc_id long, lang string, text string")).count() == 0
+
+
+def test_texts_are_split_once_to_count_followers(spark, monkeypatch):
+    plans = {}
+
+    def planned(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return kept(df, name)
+
+    monkeypatch.setattr(prose, "kept", planned)
+    docs = spark.createDataFrame([(i, "x", "a b  c a") for i in range(20)], "doc_id long, lang string, text string")
+    assert new_prose(docs, group_words=12).count() == 20
+    assert plans["followed"].count("split(") == 1
