@@ -6,6 +6,7 @@ import os
 import duckdb
 import pytest
 
+from sparksynth.plans import catalog
 from sparksynth.plans import spec as S
 from sparksynth.queries import specs as Q
 
@@ -152,3 +153,12 @@ def test_catalog_table_takes_uploads_in_any_order(spark, sf001, tmp_path):
         Q.upsert_catalog(first, None, f"{tmp_path}/{i}-a")
         merged = Q.upsert_catalog(second, f"{tmp_path}/{i}-a", f"{tmp_path}/{i}-b")
         assert merged.count() == whole.count() and merged.exceptAll(whole).isEmpty()
+
+
+def test_a_catalog_in_one_partition_is_checked_by_many_tasks(spark):
+    day = dt.datetime(2026, 1, 1)
+    docs = spark.createDataFrame([(i, f"{i}.json", day, body) for i, body in enumerate(SPEC_CASES)],
+                                 "spec_id long, path string, uploaded_at timestamp_ntz, body string").coalesce(1)
+    checked = catalog.checked_specs(docs)
+    assert len(checked.inputFiles()) > 1
+    assert checked.orderBy("spec_id").collect() == catalog.parse_spec_docs(docs).orderBy("spec_id").collect()
