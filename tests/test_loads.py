@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from sparksynth.queries import copies, exports
-from sparksynth.session import new_folder, table
+from sparksynth.session import kept, new_folder, table
 from sparksynth.sources import exports as cells
 from sparksynth.sources import load
 
@@ -95,6 +95,8 @@ def test_copy_gives_the_same_figures(spark, odd):
 
 def test_other_keys_are_one_to_one(spark):
     keys = spark.range(-3000, 3000).union(spark.createDataFrame([(2**63 - 1,), (-2**63,), (None,)], "id long"))
-    other = keys.withColumn("other", copies.other_key(F.col("id"), 1, "x")).withColumn("back", copies.other_key(F.col("other"), 1, "x"))
+    # Stored in between: Spark would put the first keys' expression into the second one's at every mention.
+    other = kept(keys.withColumn("other", copies.other_key(F.col("id"), 1, "x")), "other")
+    other = kept(other.withColumn("back", copies.other_key(F.col("other"), 1, "x")), "back")
     assert other.filter("id <=> back and not (id <=> other and id is not null)").count() == 6003
     assert other.select("other").distinct().count() == 6003
